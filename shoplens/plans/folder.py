@@ -317,6 +317,7 @@ def order_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         database=database,
         available_now=True,
     )
-    source = stream_topic_files(spark, posixpath.join(data_dir, MESSAGES), base_path=data_dir)
+    # A glob keeps the folder as the base path of the single topic file.
+    source = stream_topic_files(spark, posixpath.join(data_dir, "{" + MESSAGES + "}"), base_path=data_dir)
     await_order_consumer(spark, [start_archive(source, settings)])
     return spark.table(qualified(ARCHIVE_TABLE, database)).drop("batch_id")
