@@ -83,8 +83,16 @@ def message_text(value: Column | str = "value") -> Column:
 
 
 def without_bare_nan(text: Column) -> Column:
-    """JSON text with each bare ``NaN`` value written as ``null``."""
-    return F.regexp_replace(text, _BARE_NAN, "$1null")
+    """JSON text with each bare ``NaN`` value written as ``null``.
+
+    The pattern runs only on texts that contain ``NaN`` at all.
+    """
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
+
+
+def json_text(value: Column | str = "value") -> Column:
+    """Message value as JSON text: valid UTF-8, bare ``NaN`` written as ``null``."""
+    return without_bare_nan(message_text(value))
 
 
 def is_json_object(json_text: Column) -> Column:
@@ -116,12 +124,21 @@ def type_order_fields(raw: Column) -> list[Column]:
     ]
 
 
+def decode_json_text(text: Column | str) -> Column:
+    """Struct of the eleven wire fields from JSON text (see :func:`json_text`).
+
+    All fields are NULL when the text is not exactly one JSON object.  Give
+    the text its own column first: the expression reads it three times.
+    """
+    t = col_of(text)
+    parsed = F.from_json(t, WIRE_SCHEMA)
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields])
+    return F.when(is_json_object(t), parsed).otherwise(empty)
+
+
 def decode_order_value(value: Column | str = "value") -> Column:
     """Struct of the eleven wire fields of a message value; all NULL when malformed."""
-    text = without_bare_nan(message_text(value))
-    parsed = F.from_json(text, WIRE_SCHEMA)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields])
-    return F.when(is_json_object(text), parsed).otherwise(empty)
+    return decode_json_text(json_text(value))
 
 
 def wire_fields_from_text(columns: dict[str, Column]) -> Column:

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from shoplens.functions.orders import (
     INT_FIELDS,
     ORDER_FIELDS,
-    decode_order_value,
+    decode_json_text,
     is_json_object,
+    json_text,
     message_text,
     type_order_fields,
     wire_fields_from_text,
-    without_bare_nan,
 )
 from shoplens.functions.text import comma_decimal, decimal_number, utc_timestamp, whole_int
 
 _RAW = "_wire"
+_JSON = "_json"
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
@@ -31,16 +32,15 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     with every field NULL, and redelivered copies stay.  The topic position
     (``msg_partition``, ``msg_offset``) is kept as the record's key.
     """
-    decoded = messages.select("msg_partition", "msg_offset", decode_order_value("value").alias(_RAW))
-    return decoded.select("msg_partition", "msg_offset", *type_order_fields(F.col(_RAW)))
+    return parse_orders_with_receipt(messages).drop("msg_time")
 
 
 def parse_orders_with_receipt(messages: DataFrame) -> DataFrame:
     """:func:`parse_orders` plus ``msg_time``, the time the topic received the record."""
-    decoded = messages.select(
-        "msg_partition", "msg_offset", "msg_time", decode_order_value("value").alias(_RAW)
-    )
-    return decoded.select("msg_partition", "msg_offset", "msg_time", *type_order_fields(F.col(_RAW)))
+    keys = ["msg_partition", "msg_offset", "msg_time"]
+    texts = messages.select(*keys, json_text("value").alias(_JSON))
+    decoded = texts.select(*keys, decode_json_text(_JSON).alias(_RAW))
+    return decoded.select(*keys, *type_order_fields(F.col(_RAW)))
 
 
 def typed_order_lines(lines: DataFrame) -> DataFrame:
@@ -111,10 +111,11 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     syntax are malformed; an object with odd field values is not, and a bare
     ``NaN`` value is accepted.  ``value_text`` is the value read as UTF-8.
     """
-    text = message_text("value")
-    return messages.where(~is_json_object(without_bare_nan(text))).select(
-        "msg_partition", "msg_offset", "msg_time", text.alias("value_text")
+    texts = messages.select(
+        "msg_partition", "msg_offset", "msg_time", message_text("value").alias("value_text"),
+        json_text("value").alias(_JSON),
     )
+    return texts.where(~is_json_object(F.col(_JSON))).drop(_JSON)
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
