@@ -52,8 +52,12 @@ def band_labels(low: float = BAND_LOW, high: float = BAND_HIGH) -> tuple[str, st
 
 
 def is_type(event_type: str, c: Column | str = "event_type") -> Column:
-    """Exact match of the event type; NULL types never match."""
-    return F.coalesce(col_of(c) == F.lit(event_type), F.lit(False))
+    """Exact match of the event type.
+
+    A NULL type gives NULL, which filters, ``count_if`` and ``when`` treat as
+    false; as a plain comparison the predicate reaches the Parquet scan.
+    """
+    return col_of(c) == F.lit(event_type)
 
 
 def parsed_price(c: Column | str = "price") -> Column:

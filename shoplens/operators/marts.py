@@ -47,7 +47,8 @@ def clean_events(events: DataFrame, min_price: float | None = None) -> DataFrame
     loader in effect dropped prices below 1.
     """
     price = parsed_price("price")
-    keep = is_valid_price(price)
+    # The plain NULL test reaches the Parquet scan; the parsed test does the rest.
+    keep = F.col("price").isNotNull() & is_valid_price(price)
     if min_price is not None:
         keep = keep & (price >= F.lit(float(min_price)))
     dated = events.where(keep).select(
