@@ -1,7 +1,15 @@
-"""Catalog tables: replace-on-write sinks and column-ordered readers."""
+"""Catalog tables: replace-on-write sinks and column-ordered readers.
+
+Tables are written at an explicit folder inside their database's location.
+A catalog that does not outlive its session (Spark's in-memory catalog)
+then finds and replaces an earlier run's table instead of refusing to
+create a table over an existing folder; a persistent metastore behaves the
+same either way.
+"""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +24,12 @@ def ensure_database(spark: SparkSession, database: str | None) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def table_location(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The folder of a table: ``<database location>/<name>``."""
+    db = database or spark.catalog.currentDatabase()
+    return posixpath.join(spark.catalog.getDatabase(db).locationUri, name)
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -31,7 +45,8 @@ def write_table(
     """
     ensure_database(df.sparkSession, database)
     target = qualified(name, database)
-    writer = df.write.mode("overwrite").format(fmt)
+    location = table_location(df.sparkSession, name, database)
+    writer = df.write.mode("overwrite").format(fmt).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(target)

@@ -158,6 +158,9 @@ def test_restart_resumes_after_last_committed_batch(spark, scratch):
     first = spark.table(f"{database}.raw").count()
     run()  # Nothing new: the archive must not grow.
     assert spark.table(f"{database}.raw").count() == first
+    # A new process starts with a catalog that has forgotten the table; the
+    # sink must pick up the batches already in its folder.
+    spark.sql(f"DROP TABLE {database}.raw")
     write_batches(root / "topic", batches[3:], first_offset=first, first_index=3)
     run()
     archive = spark.table(f"{database}.raw")
