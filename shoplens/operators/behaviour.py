@@ -190,3 +190,78 @@ def category_purchase_price_quantiles(event_window: DataFrame) -> DataFrame:
             F.col("_q")[3].alias("p95"),
         )
     )
+
+
+def session_funnel(cleaned_with_sessions: DataFrame) -> DataFrame:
+    """Per day: sessions, and the sessions that viewed, carted and bought, with their shares.
+
+    Needs the cleaned rows with ``user_session``.  A session counts on every
+    day it has a dated event; rows without a session id or date are ignored.
+    Rows are first reduced to one per (day, session) with three flags, so a
+    very long session is combined map-side.
+    """
+    per_session = (
+        cleaned_with_sessions.where(F.col("user_session").isNotNull() & F.col("event_date").isNotNull())
+        .groupBy("event_date", "user_session")
+        .agg(
+            F.max(is_type(VIEW)).alias("_viewed"),
+            F.max(is_type(CART)).alias("_carted"),
+            F.max(is_type(PURCHASE)).alias("_bought"),
+        )
+    )
+    daily = per_session.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("_viewed")).alias("view_sessions"),
+        F.count_if(F.col("_carted")).alias("cart_sessions"),
+        F.count_if(F.col("_bought")).alias("purchase_sessions"),
+    )
+    return daily.select(
+        "event_date",
+        "sessions",
+        "view_sessions",
+        "cart_sessions",
+        "purchase_sessions",
+        ratio(F.col("cart_sessions"), F.col("sessions")).alias("cart_share"),
+        ratio(F.col("purchase_sessions"), F.col("sessions")).alias("purchase_share"),
+    )
+
+
+def brand_monthly_sales(cleaned_with_brands: DataFrame) -> DataFrame:
+    """Purchase revenue, purchases and distinct buyers per month and brand.
+
+    Needs the cleaned rows with ``brand``.  Brands are compared as written;
+    NULL brand and NULL month are groups.
+    """
+    return (
+        cleaned_with_brands.where(is_type(PURCHASE))
+        .groupBy("year", "month", "brand")
+        .agg(
+            money_sum("price").cast("double").alias("revenue"),
+            F.count(F.lit(1)).alias("purchases"),
+            F.count_distinct("user_id").alias("buyers"),
+        )
+    )
+
+
+def hourly_activity_profile(cleaned_with_times: DataFrame) -> DataFrame:
+    """Events, purchases and purchase revenue per weekday and hour of day (UTC).
+
+    Needs the cleaned rows with the raw ``event_time``.  Only rows whose time
+    starts with a valid ``yyyy-MM-dd HH:mm:ss`` (or ``T`` instead of the
+    space) count; ``weekday`` runs from 1 (Monday) to 7 (Sunday).
+    """
+    text = F.col("event_time")
+    timed = cleaned_with_times.where(
+        F.col("event_date").isNotNull()
+        & text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d")
+    ).select(
+        (F.weekday("event_date") + 1).alias("weekday"),
+        F.substring(text, 12, 2).cast("int").alias("hour"),
+        "event_type",
+        "price",
+    )
+    return timed.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"),
+        money_sum_if(is_type(PURCHASE), "price").cast("double").alias("revenue"),
+    )

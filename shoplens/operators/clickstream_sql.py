@@ -29,7 +29,8 @@ cleaned AS (
            CAST(month(event_date) AS INTEGER) AS month,
            CAST(day(event_date) AS INTEGER) AS day,
            category_id, category_code, product_id, user_id,
-           price_value AS price
+           price_value AS price,
+           brand, user_session, event_time AS event_time_text
     FROM typed
     WHERE isfinite(price_value) AND price_value > 0
 )
@@ -366,3 +367,36 @@ FROM cleaned WHERE event_type = 'view' GROUP BY event_date, category_id
 CATEGORY_PURCHASE_PRICES_SQL = _CLEANED + """
 SELECT category_id, price FROM cleaned WHERE event_type = 'purchase'
 """
+
+SESSION_FUNNEL_SQL = _CLEANED + """
+SELECT event_date, count(*) AS sessions,
+       count(*) FILTER (WHERE viewed) AS view_sessions,
+       count(*) FILTER (WHERE carted) AS cart_sessions,
+       count(*) FILTER (WHERE bought) AS purchase_sessions,
+       count(*) FILTER (WHERE carted) / count(*) AS cart_share,
+       count(*) FILTER (WHERE bought) / count(*) AS purchase_share
+FROM (SELECT event_date, user_session,
+             bool_or(event_type = 'view') AS viewed,
+             bool_or(event_type = 'cart') AS carted,
+             bool_or(event_type = 'purchase') AS bought
+      FROM cleaned WHERE user_session IS NOT NULL AND event_date IS NOT NULL
+      GROUP BY event_date, user_session)
+GROUP BY event_date
+"""
+
+BRAND_MONTHLY_SALES_SQL = _CLEANED + f"""
+SELECT year, month, brand, {_MONEY} AS revenue, count(*) AS purchases, count(DISTINCT user_id) AS buyers
+FROM cleaned WHERE event_type = 'purchase' GROUP BY year, month, brand
+"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = _CLEANED + r"""
+SELECT CAST(isodow(event_date) AS INTEGER) AS weekday,
+       CAST(substr(event_time_text, 12, 2) AS INTEGER) AS hour,
+       count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN CAST(price AS DECIMAL(18,4)) ELSE 0 END) AS DOUBLE) AS revenue
+FROM cleaned
+WHERE event_date IS NOT NULL
+  AND regexp_matches(event_time_text, '^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+GROUP BY 1, 2
+"""

@@ -39,12 +39,16 @@ USER_BEHAVIOR_COLUMNS = ("user_id", "category_id", "price", "event_type", "produ
 PRICE_VARIATION_COLUMNS = ("event_time", "product_id", "category_id", "category_code", "price")
 
 
-def clean_events(events: DataFrame, min_price: float | None = None) -> DataFrame:
+def clean_events(
+    events: DataFrame, min_price: float | None = None, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Cleaned clickstream rows with a typed date, date parts and a double price.
 
     ``events`` is the raw log with text columns (others are ignored).  With
     ``min_price`` set, a price must also be at least that value; the original
-    loader in effect dropped prices below 1.
+    loader in effect dropped prices below 1.  ``extra_columns`` names raw
+    columns (such as ``event_time``, ``brand`` or ``user_session``) to carry
+    along, as written, after the standard ones.
     """
     price = parsed_price("price")
     # The plain NULL test reaches the Parquet scan; the parsed test does the rest.
@@ -59,6 +63,7 @@ def clean_events(events: DataFrame, min_price: float | None = None) -> DataFrame
         F.col("product_id"),
         F.col("user_id"),
         price.alias("price"),
+        *[F.col(c).alias(f"_raw_{c}") for c in extra_columns],
     )
     return dated.select(
         "event_date",
@@ -71,6 +76,7 @@ def clean_events(events: DataFrame, min_price: float | None = None) -> DataFrame
         "product_id",
         "user_id",
         "price",
+        *[F.col(f"_raw_{c}").alias(c) for c in extra_columns],
     )
 
 

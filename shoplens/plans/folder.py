@@ -220,6 +220,20 @@ def category_purchase_price_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return behaviour.category_purchase_price_quantiles(cleaned(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = marts.clean_events(events(spark, data_dir), extra_columns=("user_session",))
+    return behaviour.session_funnel(rows)
+
+
+def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.brand_monthly_sales(marts.clean_events(events(spark, data_dir), extra_columns=("brand",)))
+
+
+def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = marts.clean_events(events(spark, data_dir), extra_columns=("event_time",))
+    return behaviour.hourly_activity_profile(rows)
+
+
 # -- the order file ---------------------------------------------------------------
 
 

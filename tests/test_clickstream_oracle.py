@@ -44,6 +44,9 @@ CASES = {
     "daily_product_price_range": sql.DAILY_PRODUCT_PRICE_RANGE_SQL,
     "product_price_range": sql.PRODUCT_PRICE_RANGE_SQL,
     "monthly_category_active_users": sql.MONTHLY_CATEGORY_ACTIVE_USERS_SQL,
+    "session_funnel": sql.SESSION_FUNNEL_SQL,
+    "brand_monthly_sales": sql.BRAND_MONTHLY_SALES_SQL,
+    "hourly_activity_profile": sql.HOURLY_ACTIVITY_PROFILE_SQL,
 }
 
 # Reports whose row order is part of the result.
