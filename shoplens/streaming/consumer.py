@@ -30,6 +30,10 @@ from shoplens.streaming.sinks import BatchTable
 ARCHIVE_TABLE = "raw"
 DEFAULT_TRIGGER = "1 minute"
 
+# Spark's RocksDB state store: keeps aggregation state on local disk instead
+# of the executor heap, for streams with very many keys and windows.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class ConsumerSettings:
@@ -38,7 +42,9 @@ class ConsumerSettings:
     ``checkpoint_root`` must be on storage every node shares (it holds
     offsets, commits and aggregation state).  ``available_now`` processes
     what the source holds and stops, in batches no larger than the source's
-    own limit -- for backfills and tests.
+    own limit -- for backfills and tests.  ``state_store`` names a state
+    store provider such as :data:`ROCKSDB_STATE_STORE`; it must be chosen
+    before a checkpoint's first run.
     """
 
     checkpoint_root: str

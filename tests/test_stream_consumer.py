@@ -217,3 +217,31 @@ def test_live_consumer_matches_the_minute_schedule(spark, real_slice):
         assert sorted(map(tuple, live.select(*keys, metric.value_name).collect()), key=repr) == sorted(
             map(tuple, expected.collect()), key=repr
         )
+
+
+def test_rocksdb_state_store_gives_the_same_values(spark, scratch):
+    from shoplens.streaming.consumer import ROCKSDB_STATE_STORE
+
+    root = scratch / f"rocksdb-{uuid.uuid4().hex[:8]}"
+    write_batches(root / "topic", trace_batches())
+    database = f"rocks_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        source = stream_topic_files(spark, str(root / "topic"), files_per_batch=1)
+        base = settings(root, database)
+        run_order_consumer(
+            source,
+            ConsumerSettings(base.checkpoint_root, database, available_now=True, state_store=ROCKSDB_STATE_STORE),
+            metrics=[windows.CATEGORY_ORDER_COUNT],
+        )
+    finally:
+        if previous:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    log = spark.table(f"{database}.orders_by_category")
+    live = latest_window_values(log, ["Category", "window_start", "window_end"], ["order_count"])
+    records = schedule.with_batch_minute(parse_orders_with_receipt(read_topic(spark, str(root / "topic"))))
+    expected = schedule.final_window_values(records, windows.CATEGORY_ORDER_COUNT)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, expected.collect()))
