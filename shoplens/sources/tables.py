@@ -41,11 +41,16 @@ def write_table(
 
     Running the same write twice leaves the same table.  ``partition_by``
     lays the table out in directories, so filters on those columns prune
-    whole directories at read time.
+    whole directories at read time.  Rows are first rebalanced on those
+    columns: each task then writes to few directories instead of all of
+    them, and adaptive execution splits a directory that holds a large share
+    of the rows over several tasks instead of giving it to one.
     """
     ensure_database(df.sparkSession, database)
     target = qualified(name, database)
     location = table_location(df.sparkSession, name, database)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
