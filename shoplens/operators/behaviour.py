@@ -1,4 +1,4 @@
-"""Shopping-behaviour reports beyond the historical ten: funnels, conversion,
+"""Shopping-behaviour reports beyond the ten standard reports: funnels, conversion,
 price ranges, active users, and sketch-based estimates for very large inputs.
 
 All of them read the cleaned rows (or a mart with the needed columns).

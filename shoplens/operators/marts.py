@@ -45,8 +45,8 @@ def clean_events(
     """Cleaned clickstream rows with a typed date, date parts and a double price.
 
     ``events`` is the raw log with text columns (others are ignored).  With
-    ``min_price`` set, a price must also be at least that value; the original
-    loader in effect dropped prices below 1.  ``extra_columns`` names raw
+    ``min_price`` set, a price must also be at least that value (1 gives the
+    stricter event mart that also drops prices below one).  ``extra_columns`` names raw
     columns (such as ``event_time``, ``brand`` or ``user_session``) to carry
     along, as written, after the standard ones.
     """
@@ -93,7 +93,7 @@ def user_behavior(cleaned: DataFrame) -> DataFrame:
 def price_variation(cleaned: DataFrame) -> DataFrame:
     """Dated price observations per product and category, without the event type.
 
-    The date column keeps the historical name ``event_time``; it holds a date.
+    The date column is named ``event_time``; it holds a date.
     """
     return cleaned.select(
         F.col("event_date").alias("event_time"), "product_id", "category_id", "category_code", "price"

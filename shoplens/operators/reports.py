@@ -2,7 +2,7 @@
 
 Each report takes any DataFrame with the mart columns it needs (usually the
 mart itself) and returns a lazy DataFrame.  Reports that sum prices keep the
-historical semantics by default -- every event's price counts, views and
+written semantics by default -- every event's price counts, views and
 carts included -- and take ``purchases_only=True`` to count purchases only.
 
 Money is summed exactly (DECIMAL) and returned as double, so ties and ranks

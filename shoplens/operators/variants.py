@@ -1,6 +1,6 @@
-"""Reports that answer the questions the historical reports were meant to answer.
+"""Reports that answer the questions the standard reports leave open.
 
-The historical reports sum every event's price and cut their lists
+The standard reports sum every event's price and cut their lists
 globally.  These variants count purchases only, rank within groups and keep
 the top entries of every group.
 """

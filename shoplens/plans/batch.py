@@ -52,7 +52,7 @@ def quarantine_events(events: DataFrame, database: str | None = None) -> DataFra
     return rejected
 
 
-# The ten reports in their historical order: name, source mart and function.
+# The ten standard reports in order: name, source mart and function.
 REPORTS: tuple[tuple[str, str, Callable[[DataFrame], DataFrame]], ...] = (
     ("daily_view_change", EVENT_WINDOW, reports.daily_view_change),
     ("monthly_category_sales", EVENT_WINDOW, reports.monthly_category_sales),
