@@ -14,6 +14,7 @@ import json
 import posixpath
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,12 +36,16 @@ from shoplens.sources.checkpoints import checkpoint_dir
 #: Words kept in the lexicon.  It only saves time: any other word gives the same ids by merging.
 LEXICON_WORDS = 200_000
 #: Merged pieces of words that a process remembers before it starts anew.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 600_000
 _NO_MERGE = 1 << 62
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 DECODED_ROWS = 256
 
 
+def _pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class BytePairModel:
     """The merges of a tokenizer file, applied to single words."""
 
@@ -54,7 +59,7 @@ class BytePairModel:
         ids = self.vocabulary
         # A pair's value is its rank and, in the low bits, the id that it merges to.
         self._merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
         parts = content["pre_tokenizer"]["pretokenizers"]
         self._pieces = regex.compile(parts[0]["pattern"]["Regex"])
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -71,32 +76,27 @@ class BytePairModel:
             out[number] = token
         return out
 
-    def encode(self, word: str) -> list[int]:
-        """Ids of a text without regard to the lexicon."""
+    def encode(self, word: str) -> bytes:
+        """Ids of a word as 32-bit integers in a row, merged without the lexicon."""
         if self._specials is None or "<" not in word:
             return self._encode_plain(word)
-        out: list[int] = []
-        for part in self._specials.split(word):
-            out += [self.special[part]] if part in self.special else self._encode_plain(part)
-        return out
+        parts = self._specials.split(word)
+        return b"".join(_pack([self.special[x]]) if x in self.special else self._encode_plain(x) for x in parts)
 
-    def _encode_plain(self, text: str) -> list[int]:
+    def _encode_plain(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # no final sigma
-        out: list[int] = []
-        for piece in self._pieces.findall(text):
-            ids = self._known.get(piece)
-            if ids is None:
-                letters = [self._letters[b] for b in piece.encode()]
-                letters[-1] += self._mark
-                ids = [self.vocabulary[x] for x in letters]
-                if len(ids) >= 64:
-                    out += self._merge_long(ids)
-                    continue
-                if len(self._known) >= REMEMBERED_PIECES:
-                    self._known.clear()
-                ids = self._known[piece] = tuple(self._merge(ids))
-            out += ids
-        return out
+        return b"".join([self._known.get(piece) or self._encode_piece(piece) for piece in self._pieces.findall(text)])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = [self._letters[b] for b in piece.encode()]
+        letters[-1] += self._mark
+        ids = [self.vocabulary[x] for x in letters]
+        if len(ids) >= 64:
+            return _pack(self._merge_long(ids))
+        if len(self._known) >= REMEMBERED_PIECES:
+            self._known.clear()
+        packed = self._known[piece] = _pack(self._merge(ids))
+        return packed
 
     def _merge(self, ids: list[int]) -> list[int]:
         find = self._merges.get
@@ -170,7 +170,7 @@ def _publish_lexicon(documents: DataFrame, text_column: str, definition: str, li
     """Compile the lexicon and hand it to the executors; returns the name of its file there."""
     model = _model(definition)
     words = [bytes(r["word"]) for r in frequent_words(documents, text_column, limit).collect()]  # at most `limit` rows
-    content = compile_lexicon({w: model.encode(w.decode()) for w in words})
+    content = compile_lexicon({w: memoryview(model.encode(w.decode())).cast("i") for w in words})
     spark = documents.sparkSession
     context = spark.sparkContext
     name = f"lexicon-{uuid.uuid4().hex}.npy"
@@ -192,9 +192,9 @@ def _encode_slice(texts: list[list[bytes]], known: Lexicon, model: BytePairModel
     # Every distinct word has a stretch in one table: first the lexicon's, then the merged ones.
     frequent = np.flatnonzero(ranks >= 0)
     looked_up, sizes = known.numbers(ranks[frequent])
-    table = np.concatenate([looked_up, np.fromiter(chain.from_iterable(merged), np.int32)]).astype(np.int32)
+    table = np.concatenate([looked_up, np.frombuffer(b"".join(merged), np.int32)])
     size = np.zeros(len(distinct), dtype=np.int64)
-    size[frequent], size[rare] = sizes, [len(x) for x in merged]
+    size[frequent], size[rare] = sizes, [len(x) // 4 for x in merged]
     order = np.concatenate([frequent, rare])
     begin = np.zeros(len(distinct), dtype=np.int64)
     begin[order] = np.cumsum(size[order]) - size[order]
