@@ -45,8 +45,10 @@ def remove_repeated_passages(
     if window_words < ANCHOR_WORDS:
         raise ValueError(f"a window needs {ANCHOR_WORDS} words or more")
     ids = documents.schema[id_column].dataType
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    anchored = reliable_checkpoint(_anchor(rows.where("id IS NOT NULL"), ids, window_words))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("content"))
+    # The same filter on every use of the texts lets Spark shuffle them by id only once.
+    named = rows.where("id IS NOT NULL")
+    anchored = reliable_checkpoint(_anchor(named, ids, window_words))
 
     # A document with the words of an earlier one is repeated as a whole.
     first = anchored.groupBy("digest", "digest2").agg(F.min("id").alias("first"))
@@ -57,12 +59,14 @@ def remove_repeated_passages(
     shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
     places = runs.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("places"))
 
-    found = reliable_checkpoint(_hash_windows(rows.join(places, "id"), ids, window_words))
+    found = _hash_windows(named.join(places, "id"), ids, window_words)
     earliest = found.groupBy("hash", "hash2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     repeated = found.join(earliest.drop("last"), ["hash", "hash2"]).where("id > first")
     repeated = repeated.groupBy("id").agg(F.collect_set("start").alias("repeated"))
-    whole = copies.select("id", F.lit(True).alias("whole")).distinct()
-    return _cut(rows.join(repeated, "id", "left").join(whole, "id", "left"), ids, id_column, window_words)
+    whole = copies.groupBy("id").agg(F.lit(True).alias("whole"))
+    nameless = rows.where("id IS NULL").select("*", F.lit(None).cast("array<int>").alias("repeated"), F.lit(None).cast("boolean").alias("whole"))
+    judged = named.join(repeated, "id", "left").join(whole, "id", "left").union(nameless)
+    return _cut(judged, ids, id_column, window_words)
 
 
 def _smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -80,7 +84,7 @@ def _anchor(rows: DataFrame, ids: T.DataType, window_words: int) -> DataFrame:
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch["text"]):
+            for start, texts in slices(batch["content"]):
                 words = split_words(texts)
                 hashes = words.hashes()
                 digests = [span_hashes(hashes, words.offsets[:-1], words.offsets[1:], base) for base in (WORD_BASE, SECOND_WORD_BASE)]
@@ -115,7 +119,7 @@ def _hash_windows(rows: DataFrame, ids: T.DataType, window_words: int) -> DataFr
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch["text"]):
+            for start, texts in slices(batch["content"]):
                 words = split_words(texts)
                 hashes = words.hashes()
                 places = batch["places"].slice(start, len(texts))
@@ -150,7 +154,7 @@ def _cut(rows: DataFrame, ids: T.DataType, id_column: str, window_words: int) ->
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = [keep(*x) for x in zip(batch["text"], batch["repeated"], batch["whole"])]
+            done = [keep(*x) for x in zip(batch["content"], batch["repeated"], batch["whole"])]
             yield pd.DataFrame({id_column: batch["id"], **{k: [x[i] for x in done] for i, k in enumerate(("n_words", "n_removed", "text"))}})
 
     schema = T.StructType([T.StructField(id_column, ids), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
