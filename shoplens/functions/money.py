@@ -3,7 +3,8 @@
 Prices are doubles, and a double sum depends on the order in which a
 distributed aggregate adds its partials, so ties and ranks could change
 between runs.  Money is therefore summed as DECIMAL(18,4), which is exact for
-prices of up to four decimals, and converted to double only for output.
+prices of up to four decimals, and converted to double at the end.  A price
+too large for that type is added as a double, so no finite price is lost.
 """
 
 from __future__ import annotations
@@ -15,24 +16,27 @@ from shoplens.functions.text import col_of
 
 MONEY = "decimal(18,4)"
 
+#: Amounts from here on are added as doubles.
+LARGE = 1e13
+
 
 def money(c: Column | str) -> Column:
-    """A price as an exact decimal."""
-    return col_of(c).cast(MONEY)
+    """A price as an exact decimal; NULL when it is too large for one."""
+    amount = col_of(c)
+    return F.when(F.abs(amount) < LARGE, amount).cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact sum of a price column (a decimal; NULL when no value)."""
-    return F.sum(money(c))
+    """Sum of a price column as a double, exact but for amounts of LARGE and more (NULL when no value)."""
+    amount = col_of(c)
+    exact = F.sum(money(amount)).cast("double")
+    large = F.sum(F.when(F.abs(amount) >= LARGE, amount).cast("double"))
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))
 
 
 def money_sum_if(cond: Column, c: Column | str) -> Column:
-    """Exact sum of the prices of rows that match, 0 (not NULL) when none do."""
-    return F.sum(F.when(cond, money(c)).otherwise(F.lit(0).cast(MONEY)))
-
-
-def as_double(c: Column) -> Column:
-    return c.cast("double")
+    """Sum of the prices of rows that match, 0 (not NULL) when none do."""
+    return F.coalesce(money_sum(F.when(cond, col_of(c))), F.lit(0.0))
 
 
 def ratio(numerator: Column, count: Column) -> Column:

@@ -95,10 +95,20 @@ def json_text(value: Column | str = "value") -> Column:
     return without_bare_nan(message_text(value))
 
 
+# A string literal as JSON allows it: no raw control characters.
+_STRING_LITERAL = r'"(?:[^"\\\x00-\x1F]|\\.)*+"'
+
+
 def is_json_object(json_text: Column) -> Column:
-    """True when the text is exactly one complete JSON object (never NULL)."""
-    one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
-    return F.coalesce(json_text.rlike(r"^\s*\{") & one_value, F.lit(False))
+    """True when the text is exactly one complete JSON object (never NULL).
+
+    Spark's parser reads single quotes and raw line breaks in strings and
+    stops at a closing bracket, so the text is put into an array with a
+    second element, and no quote may be left outside proper string literals.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2
+    strict = ~F.regexp_replace(json_text, _STRING_LITERAL, "").rlike("[\"']")
+    return F.coalesce(json_text.rlike(r"^\s*\{") & one_value & strict, F.lit(False))
 
 
 def type_order_fields(raw: Column) -> list[Column]:

@@ -114,6 +114,7 @@ def carted_never_purchased(user_behavior: DataFrame, limit: int = 50) -> DataFra
     """
     pairs = (
         user_behavior.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .where(F.col("event_type").isin(CART, PURCHASE))
         .groupBy("user_id", "product_id")
         .agg(F.count_if(is_type(CART)).alias("_carts"), F.count_if(is_type(PURCHASE)).alias("_purchases"))
         .where((F.col("_carts") > 0) & (F.col("_purchases") == 0))

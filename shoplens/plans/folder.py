@@ -9,20 +9,29 @@ database; jobs that keep streaming state use the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import behaviour, marts, orders, quality, reports, variants, windows
 from shoplens.plans import batch, orders as order_jobs
-from shoplens.sources.checkpoints import checkpoint_dir
 from shoplens.sources.clickstream import read_events_parquet
-from shoplens.sources.orders import read_order_lines_parquet, read_topic
-from shoplens.sources.tables import ensure_database, qualified, read_table
+from shoplens.sources.orders import read_order_lines_parquet, read_topic, stream_topic_files
+from shoplens.sources.tables import ensure_database, qualified, read_table, table_location
 from shoplens.streaming import schedule
-from shoplens.streaming.consumer import ARCHIVE_TABLE, ConsumerSettings, start_archive, await_order_consumer
-from shoplens.sources.orders import stream_topic_files
+from shoplens.streaming.consumer import (
+    ARCHIVE_TABLE,
+    ConsumerSettings,
+    await_order_consumer,
+    start_archive,
+    start_catch_up_aggregate,
+    stop_all,
+)
+from shoplens.streaming.sinks import latest_window_values
 
 DATABASE = "shoplens"
 EVENTS = "shop_events.parquet"
@@ -289,8 +298,51 @@ def redelivered_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the order topic, as the minute-trigger stream sees it ------------------------------
 
 
+def _stream_settings(spark: SparkSession, data_dir: str) -> ConsumerSettings:
+    """One database and one set of checkpoints per topic folder, so that a later call resumes."""
+    database = f"{DATABASE}_{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    ensure_database(spark, database)
+    folder = posixpath.dirname(table_location(spark, ARCHIVE_TABLE, database))
+    return ConsumerSettings(checkpoint_root=posixpath.join(folder, "_checkpoints"), database=database, available_now=True)
+
+
+def _read_topic(spark: SparkSession, data_dir: str, metrics: Sequence[windows.WindowedMetric], archive: bool) -> ConsumerSettings:
+    """Run the archive and the aggregates over what is new in the topic files."""
+    settings = _stream_settings(spark, data_dir)
+    # A glob keeps the folder as the base path of the single topic file.
+    stream = stream_topic_files(spark, posixpath.join(data_dir, "{" + MESSAGES + "}"), base_path=data_dir)
+    queries = [start_archive(stream, settings)] if archive else []
+    try:
+        for metric in metrics:
+            queries.append(start_catch_up_aggregate(stream, topic(spark, data_dir), metric, settings))
+    except Exception:
+        stop_all(queries)
+        raise
+    await_order_consumer(spark, queries)
+    return settings
+
+
+def _stream_table(spark: SparkSession, name: str, settings: ConsumerSettings) -> DataFrame:
+    """A table that the stream filled; one from an earlier session is read from its folder."""
+    table = qualified(name, settings.database)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(table_location(spark, name, settings.database))
+
+
+def _latest_values(spark: SparkSession, metric: windows.WindowedMetric, settings: ConsumerSettings) -> DataFrame:
+    log = _stream_table(spark, metric.output, settings)
+    return latest_window_values(log, [metric.key, "window_start", "window_end"], [metric.value_name])
+
+
 def order_stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.stream_final_values(scheduled_orders(spark, data_dir))
+    """Archive the topic and fill the three aggregates' tables; returns all final values."""
+    settings = _read_topic(spark, data_dir, windows.STREAM_METRICS, archive=True)
+    outputs = [
+        _latest_values(spark, m, settings).select(
+            F.lit(m.output).alias("output"), F.col(m.key).alias("key"), "window_start", "window_end", F.col(m.value_name).cast("double").alias("value")
+        )
+        for m in windows.STREAM_METRICS
+    ]
+    return reduce(DataFrame.union, outputs)
 
 
 def order_window_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,15 +350,15 @@ def order_window_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_avg_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.final_window_values(scheduled_orders(spark, data_dir), windows.PRODUCT_AVG_QUANTITY)
+    return _latest_values(spark, windows.PRODUCT_AVG_QUANTITY, _read_topic(spark, data_dir, [windows.PRODUCT_AVG_QUANTITY], archive=False))
 
 
 def stream_city_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.final_window_values(scheduled_orders(spark, data_dir), windows.CITY_ORDER_COUNT)
+    return _latest_values(spark, windows.CITY_ORDER_COUNT, _read_topic(spark, data_dir, [windows.CITY_ORDER_COUNT], archive=False))
 
 
 def stream_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.final_window_values(scheduled_orders(spark, data_dir), windows.CATEGORY_ORDER_COUNT)
+    return _latest_values(spark, windows.CATEGORY_ORDER_COUNT, _read_topic(spark, data_dir, [windows.CATEGORY_ORDER_COUNT], archive=False))
 
 
 def stream_category_units_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,20 +370,6 @@ def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live archive query over the topic files and return the archive.
-
-    Each call is a fresh deployment: a new checkpoint folder and a new
-    archive table, filled by Structured Streaming until the topic is read.
-    """
-    run = uuid.uuid4().hex[:12]
-    database = f"{DATABASE}_archive_{run}"
-    ensure_database(spark, database)
-    settings = ConsumerSettings(
-        checkpoint_root=posixpath.join(checkpoint_dir(spark), "order_archive", run),
-        database=database,
-        available_now=True,
-    )
-    # A glob keeps the folder as the base path of the single topic file.
-    source = stream_topic_files(spark, posixpath.join(data_dir, "{" + MESSAGES + "}"), base_path=data_dir)
-    await_order_consumer(spark, [start_archive(source, settings)])
-    return spark.table(qualified(ARCHIVE_TABLE, database)).drop("batch_id")
+    """Archive what is new in the topic files and return the whole archive."""
+    settings = _read_topic(spark, data_dir, [], archive=True)
+    return _stream_table(spark, ARCHIVE_TABLE, settings).drop("batch_id")

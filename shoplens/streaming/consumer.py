@@ -17,18 +17,22 @@ failed query stops the whole job.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.orders import parse_orders
+from shoplens.operators.orders import parse_orders, parse_orders_with_receipt
 from shoplens.operators.windows import STREAM_METRICS, WindowedMetric, flatten_window, windowed_aggregate
+from shoplens.streaming import schedule
 from shoplens.streaming.sinks import BatchTable
 
 ARCHIVE_TABLE = "raw"
 DEFAULT_TRIGGER = "1 minute"
+MULTIPLE_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 # Spark's RocksDB state store: keeps aggregation state on local disk instead
 # of the executor heap, for streams with very many keys and windows.
@@ -73,7 +77,43 @@ def start_archive(topic: DataFrame, settings: ConsumerSettings) -> StreamingQuer
 def start_window_aggregate(topic: DataFrame, metric: WindowedMetric, settings: ConsumerSettings) -> StreamingQuery:
     """Start one watermarked sliding-window aggregate in update mode."""
     agg = windowed_aggregate(parse_orders(topic), metric, with_watermark=True)
-    return _start(flatten_window(agg, metric), metric.output, "update", settings)
+    with _own_watermark(topic.sparkSession):
+        return _start(flatten_window(agg, metric), metric.output, "update", settings)
+
+
+@contextmanager
+def _own_watermark(spark: SparkSession) -> Iterator[None]:
+    """Start queries that drop late records by the current batch's watermark.
+
+    With support for chained stateful operators, which these queries don't
+    need, Spark filters late records by the watermark of the batch before.
+    """
+    before = spark.conf.get(MULTIPLE_STATEFUL, None)
+    spark.conf.set(MULTIPLE_STATEFUL, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(MULTIPLE_STATEFUL) if before is None else spark.conf.set(MULTIPLE_STATEFUL, before)
+
+
+def start_catch_up_aggregate(topic: DataFrame, received: DataFrame, metric: WindowedMetric, settings: ConsumerSettings) -> StreamingQuery:
+    """Start an aggregate that works through a stored topic in few large batches.
+
+    The live job runs one batch a minute, and its watermark moves with each.
+    Here ``received``, the same topic read as a batch, gives the watermark
+    that each minute's batch would have had, so the final values are the same
+    however the files are cut into batches.  A window's state is kept until
+    no later minute can count in it.
+    """
+    minutes = schedule.minute_schedule(schedule.with_batch_minute(parse_orders_with_receipt(received)))
+    records = schedule.with_batch_minute(parse_orders_with_receipt(topic)).join(minutes, schedule.BATCH_MINUTE, "left")
+    windows = schedule.expand_windows(records, [metric]).withColumnRenamed("key", metric.key)
+    size, delay = (int(x.split()[0]) for x in (metric.size, metric.delay))
+    keys = [metric.key, "window_start", "window_end"]
+    counted = windows.withWatermark("window_end", f"{size + delay} minutes").groupBy(*keys).agg(*schedule.partial_sums())
+    value = metric.value_from(F.col("_sum"), F.col("_n"), F.col("_ids")).cast(metric.value_type).alias(metric.value_name)
+    with _own_watermark(topic.sparkSession):
+        return _start(counted.select(*keys, value), metric.output, "update", settings)
 
 
 def start_order_consumer(
