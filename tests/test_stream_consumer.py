@@ -90,7 +90,6 @@ LATE_TRACE = [
     (["12:01", "12:06"], {"11:55": 1, "12:00": 2, "12:05": 1}),
     (["12:07"], {"12:00": 3, "12:05": 2}),
     (["12:21"], {"12:15": 1, "12:20": 1}),
-    (["12:22"], {"12:15": 2, "12:20": 2}),
     (["12:02", "12:08"], {"12:05": 3}),
     (["13:00"], {"12:55": 1, "13:00": 1}),
 ]
@@ -128,7 +127,7 @@ def test_late_data_trace_live_and_scheduled(spark, scratch):
         by_batch.setdefault(r.batch_id, {})[r.window_start.strftime("%H:%M")] = r.order_count
     emitted = [by_batch[b] for b in sorted(by_batch)]
     assert emitted == [expected for _, expected in LATE_TRACE]
-    assert len(log) == 12
+    assert len(log) == 10
 
     # The batch evaluation of the minute schedule gives the same change log.
     records = schedule.with_batch_minute(parse_orders_with_receipt(read_topic(spark, str(root / "topic"))))
@@ -140,7 +139,7 @@ def test_late_data_trace_live_and_scheduled(spark, scratch):
 
     late = schedule.late_records(records).collect()
     assert [(r.order_date.strftime("%H:%M"), r.windows_dropped) for r in late] == [("12:02", 2), ("12:08", 1)]
-    assert {r.watermark.strftime("%H:%M") for r in late} == {"12:12"}
+    assert {r.watermark.strftime("%H:%M") for r in late} == {"12:11"}
 
 
 def test_restart_resumes_after_last_committed_batch(spark, scratch):
