@@ -34,7 +34,7 @@ from shoplens.llm.wordhash import slices
 from shoplens.sources.checkpoints import checkpoint_dir
 
 #: Words kept in the lexicon.  It only saves time: any other word gives the same ids by merging.
-LEXICON_WORDS = 200_000
+LEXICON_WORDS = 60_000
 #: Merged pieces of words that a process remembers before it starts anew.
 REMEMBERED_PIECES = 600_000
 _NO_MERGE = 1 << 62
