@@ -150,7 +150,8 @@ def product_sales_growth(
         )
         .where(F.col("_rows_in_month") > 0)
     )
-    growth = F.col("_total") - F.coalesce(F.col("_previous"), F.lit(0))
+    # Both totals have four decimals, so rounding restores their exact difference.
+    growth = F.round(F.col("_total") - F.coalesce(F.col("_previous"), F.lit(0.0)), 4)
     return totals.select(
         "product_id",
         F.col("_total").cast("double").alias("total_sales"),
