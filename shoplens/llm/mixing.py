@@ -55,7 +55,9 @@ def balanced_multipliers(cells: DataFrame, targets: DataFrame, *, max_copies: in
     reach = math.log(max_copies)
     joined = cells.join(targets.select("source", "target"), "source")
     state = joined.groupBy("source", "target").agg((F.lit(reach) - F.log(F.min("base"))).alias("high"), F.sum(F.col("size") * F.col("base")).alias("start"))
-    state = state.select("source", "target", F.lit(-50.0).alias("low"), "high", F.lit(0.0).alias("multiplier"), F.lit(False).alias("done"))
+    # Where no rate reaches max_copies and all bases are equal, the first guess is the solution.
+    guess = F.greatest(F.least(F.coalesce(F.log(F.col("target") / F.col("start")), F.lit(-50.0)), "high"), F.lit(-50.0))
+    state = state.select("source", "target", F.lit(-50.0).alias("low"), "high", guess.alias("multiplier"), F.lit(False).alias("done"))
     for _ in range(max_iterations):
         rate = F.col("base") * F.exp("multiplier")
         taken = F.sum(F.col("size") * F.least(rate, F.lit(float(max_copies))))
