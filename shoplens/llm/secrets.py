@@ -4,7 +4,7 @@ Patterns find candidates: values assigned to names such as ``password``,
 access keys, long hexadecimal strings and other long random-looking strings.
 Each candidate's hash is then counted over the whole collection.  A value in
 many repositories of several owners is an example that people copy; one that
-belongs to a single owner looks live.
+belongs to a single owner, or that few repositories have, looks live.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Long strings that mix capitals, small letters and digits; reported only if an owner alone has them.
+#: Long strings that mix capitals, small letters and digits; reported only if they look live.
 UNNAMED = ("unnamed", (r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{24,}", 0, 24))
 
 
@@ -72,7 +72,7 @@ def scan_secrets(
     Returns one row per input row: the id and ``secrets``, an array in order
     of place with ``start`` and ``end`` in characters (end exclusive),
     ``kind``, ``owners`` and ``repositories`` that have the value, and
-    ``live``: at most ``max_owners`` and ``max_repositories`` have it.
+    ``live``: at most ``max_owners`` or at most ``max_repositories`` have it.
     Unnamed strings are listed only when live.  A null text has no secrets.
     A null owner or repository is one of its own.  Repeated rows of a
     repository count once.  Other columns are ignored.
@@ -85,7 +85,7 @@ def scan_secrets(
     spans = found.select("row", "owner", "repository", F.inline("found"))
     held = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("n"))
     spread = held.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
     judged = spans.join(spread, "value").withColumn("live", live).where(F.col("live") | (F.col("kind") != UNNAMED[0]))
     judged = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "order", "end", "kind", "owners", "repositories", "live"))).alias("secrets"))
     none = F.array().cast(judged.schema["secrets"].dataType)

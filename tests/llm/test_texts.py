@@ -74,17 +74,27 @@ def test_line_frequency_removes_common_lines_but_keeps_the_first(spark):
     assert got[11].n_repeat_words == got[11].n_words == 90 and got[9].n_words == 0
 
 
-def test_secrets_are_live_when_one_owner_has_them(spark):
+def test_secrets_are_live_unless_many_documents_of_several_owners_have_them(spark):
     # Invented credentials.
     shared, own = "password=abcdef123456", "token: 'zzz999xyz'"
     documents = [(0, f"é {shared}", "a"), (1, shared, "b"), (2, f"x {own} y", "b"), (3, None, None), (4, "token=secret=ab1 token=ab", "a")]
+    documents += [(i, shared, "a") for i in range(5, 14)]
     found = secrets.scan_secrets(table(spark, documents), owner_column="source")
     got = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.secrets] for r in found.collect()}
+    assert all(got.pop(i) == [("assign", 0, 21, False)] for i in range(5, 14))
     assert got == {0: [("assign", 2, 23, False)], 1: [("assign", 0, 21, False)], 2: [("assign", 2, 19, True)], 3: [], 4: [("assign", 0, 16, True)]}
     clean = table(spark, documents).join(found, "doc_id").select("doc_id", secrets.redact(F.col("text"), F.col("secrets")).alias("t"))
     assert dict(clean.collect())[2] == "x [secret]' y"
 
 
+def test_secrets_of_one_owner_or_of_few_documents_are_live(spark):
+    # Invented credentials.
+    frequent, moved, unnamed = "password=abcdef123456", "token=zzz999xyz", "Ab1" * 9
+    documents = [*((i, frequent, "a") for i in range(11)), (20, moved, "a"), (21, moved, "b"), (22, unnamed, "a"), (23, unnamed, "b")]
+    found = secrets.scan_secrets(table(spark, documents), owner_column="source").collect()
+    assert len(found) == 15 and all([s.live for s in r.secrets] == [True] for r in found)
+
+
 def test_shuffle_deals_every_record_once(spark, rows):
     dealt = shuffling.shuffle_into_shards(table(spark, [*rows, *rows]), shards=4, bucket_bytes=4000)
     got = dealt.toPandas()
