@@ -1,8 +1,9 @@
 """Quality rules from lines that many documents of a host share.
 
 Menus, notices and licence texts are lines that stand in many documents of
-one host.  Lines above a limit count as removed, except in the host's first
-document that has them, and a document that loses most of its words goes.
+one host, or in a large share of a small host's.  They count as removed,
+except in the host's first document that has them, and a document that loses
+most of its words goes.
 """
 
 from __future__ import annotations
@@ -64,17 +65,21 @@ def line_frequency_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_documents: int = 100,
+    max_share: float = 0.05,
+    min_documents: int = 5,
     min_share_left: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Judge every document by its own repetitions and by its host's common lines.
 
-    Lines are compared in lower case with single spaces.  A line that stands
-    in more than ``max_documents`` documents of a host is removed from all of
-    them but the one with the smallest id.  A document is kept when it has
-    ``min_words`` words, when at most ``max_repeat_percent`` of them are in
-    repeated runs of three, and when ``min_share_left`` of them stay.
+    Lines are compared in lower case with single spaces.  A line is common
+    when it stands in more than ``max_documents`` documents of a host, or in
+    more than ``max_share`` of them and at least ``min_documents``.  It is
+    removed from all of them but the one with the smallest id.  A document is
+    kept when it has ``min_words`` words, when at most ``max_repeat_percent``
+    of them are in repeated runs of three, and when ``min_share_left`` of
+    them stay.
 
     Returns one row per input row: the id, the counts of
     :func:`text_profile`, ``n_removed_words``, ``base_failed`` and ``kept``.
@@ -92,9 +97,14 @@ def line_frequency_rules(
     judged = reliable_checkpoint(judged).withColumn("row", F.monotonically_increasing_id())
 
     first = lambda s: F.transform(s, lambda x, k: F.struct(x["line"].alias("line"), x["words"].alias("words"), (~x.eqNullSafe(F.get(s, k - 1))).alias("new")))
-    found = judged.select("row", "id", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"), F.inline(_let(F.col("lines"), first)))
+    host = F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host")
+    found = judged.select("row", "id", host, F.inline(_let(F.col("lines"), first)))
+    sizes = judged.select(host).groupBy("host").agg(F.count("*").alias("size"))
     common = found.where("new").groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("id").alias("first"))
-    common = common.where(F.col("documents") > max_documents).select("host", "line", "first")
+    # Few lines stand in enough documents to need their host's size.
+    common = common.where(F.col("documents") >= min(min_documents, max_documents + 1)).join(sizes, "host")
+    shared = (F.col("documents") >= min_documents) & (F.col("documents") > max_share * F.col("size"))
+    common = common.where((F.col("documents") > max_documents) | shared).select("host", "line", "first")
     removed = found.join(common, ["host", "line"]).where(~F.col("id").eqNullSafe(F.col("first")))
     removed = removed.groupBy("row").agg(F.sum("words").alias("n_removed_words"))
 

@@ -74,6 +74,16 @@ def test_line_frequency_removes_common_lines_but_keeps_the_first(spark):
     assert got[11].n_repeat_words == got[11].n_words == 90 and got[9].n_words == 0
 
 
+def test_line_frequency_judges_small_hosts_by_share(spark):
+    menu = prose(40)
+    documents = [(i, f"{menu}\n{prose(30)}", "small") for i in range(10)] + [(20 + i, f"{menu}\n{prose(30)}", "tiny") for i in range(4)]
+    documents += [(100 + i, f"{menu}\n{prose(60)}" if i < 6 else prose(60), "large") for i in range(130)]
+    got = {r.doc_id: r for r in line_frequency.line_frequency_rules(table(spark, documents), host_column="source").collect()}
+    assert [got[i].n_removed_words for i in range(10)] == [0] + [40] * 9
+    assert [got[i].kept for i in range(10)] == [True] + [False] * 9
+    assert all(r.n_removed_words == 0 and r.kept for i, r in got.items() if i >= 20)
+
+
 def test_secrets_are_live_unless_many_documents_of_several_owners_have_them(spark):
     # Invented credentials.
     shared, own = "password=abcdef123456", "token: 'zzz999xyz'"
