@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shoplens.llm.near_duplicates import similar
 from shoplens.llm.wordhash import BYTE_BASE, SpanHasher, Words, scramble, slices, split_words
 
 BUCKETS = 1 << 21
@@ -128,16 +129,27 @@ def label_words(features: np.ndarray, owner: np.ndarray, labels: np.ndarray) ->
     return telling[features].any(axis=1) & (labels[owner] == 1)
 
 
+def without_copies(sample: pd.DataFrame, similarity: float = 0.8) -> pd.DataFrame:
+    """Rows of ``text`` and ``label`` without near-duplicates of earlier rows with the same label."""
+    labels = sample["label"].to_numpy()
+    kept = np.zeros(len(sample), dtype=bool)
+    for label in np.unique(labels):
+        own = np.flatnonzero(labels == label)
+        links = similar(sample["text"].iloc[own], similarity)
+        for at, row in enumerate(own):
+            kept[row] = not kept[own[links[at]]].any()
+    return sample[kept]
+
+
 def train(sample: pd.DataFrame, *, rounds: int = 40, rate: float = 0.4, harmless_share: int = 10) -> Tagger:
     """Learn from rows of ``text`` and ``label`` (1: toxic, 0: harmless).
 
     Words are labelled by :func:`label_words`; copies of a text would make
-    any of its words look telling, so texts that begin or end alike count
+    any of its words look telling, so near-duplicates of one label count
     once.  Sequences without a toxic word are far more common, so one in
     ``harmless_share`` of them is used.
     """
-    sample = sample.dropna(subset="text")
-    sample = sample[~sample["text"].str[:30].duplicated() & ~sample["text"].str[-30:].duplicated()]
+    sample = without_copies(sample.dropna(subset="text"))
     words = split_words(pa.array(sample["text"], pa.large_string()))
     owner = np.repeat(np.arange(len(sample)), words.counts)
     features, firsts = _features(words), _sequences(words)

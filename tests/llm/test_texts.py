@@ -8,11 +8,13 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import line_frequency, mixing, near_duplicates, quality, repeated_passages, secrets, shuffling, tokens, toxicity, vector_links
 from shoplens.llm.lexicon import Lexicon, compile_lexicon
+from shoplens.llm.wordhash import split_words
 
 RANDOM = random.Random(5)
 SCHEMA = "doc_id long, text string, source string, label string, size string, shard int"
@@ -163,6 +165,18 @@ def test_toxic_words_are_found_in_place(spark):
     assert (got["toxicity"][1:] < 0.5).mean() > 0.9 and got["toxicity"][98] == got["toxicity"][99] == 0
 
 
+def test_toxic_words_are_learned_from_texts_with_a_common_header():
+    # "grobble" is an invented insult.
+    header, footer = prose(10), prose(10)
+    harmless = [f"{header} {prose(60)} {footer}" for _ in range(60)]
+    harmful = [f"{header} {prose(30)} grobble {prose(30)} {footer}" for _ in range(60)]
+    sample = pd.DataFrame({"text": [*harmless, *harmful, harmful[0], f"{harmful[1]} more"], "label": [0] * 60 + [1] * 62})
+    assert toxicity.without_copies(sample).index.tolist() == list(range(120))
+    words = split_words(pa.array(["abc grobble def"], pa.large_string()))
+    assert (toxicity.train(sample).tag(words) >= 0.5).tolist() == [False, True, False]
+    assert len(toxicity.without_copies(sample[:0])) == 0
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
