@@ -362,7 +362,7 @@ def stream_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_category_units_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.final_window_values(scheduled_orders(spark, data_dir), windows.CATEGORY_UNITS_ORDERED)
+    return _latest_values(spark, windows.CATEGORY_UNITS_ORDERED, _read_topic(spark, data_dir, [windows.CATEGORY_UNITS_ORDERED], archive=False))
 
 
 def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:

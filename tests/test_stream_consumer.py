@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import windows
 from shoplens.operators.orders import parse_orders_with_receipt
+from shoplens.plans import folder
 from shoplens.sources.orders import read_topic, stream_topic_files
 from shoplens.streaming import schedule
 from shoplens.streaming.consumer import (
@@ -244,3 +245,12 @@ def test_rocksdb_state_store_gives_the_same_values(spark, scratch):
     records = schedule.with_batch_minute(parse_orders_with_receipt(read_topic(spark, str(root / "topic"))))
     expected = schedule.final_window_values(records, windows.CATEGORY_ORDER_COUNT)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_units_per_category_come_from_a_stream_that_resumes(spark, sf0001):
+    first = set(folder.stream_category_units_ordered(spark, sf0001).collect())
+    log = folder._stream_table(spark, windows.CATEGORY_UNITS_ORDERED.output, folder._stream_settings(spark, sf0001))
+    written = log.count()
+    assert first and written >= len(first)
+    assert set(folder.stream_category_units_ordered(spark, sf0001).collect()) == first
+    assert log.count() == written
