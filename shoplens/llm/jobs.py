@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm import line_frequency, mixing, near_duplicates, quality, repeated_passages, secrets, shuffling, tokens, toxicity, vector_links
+from shoplens.llm import line_frequency, mixing, near_duplicates, quality, repeated_passages, secrets, shuffling, token_alignment, tokens, toxicity, vector_links, whitening
 from shoplens.llm.labelled import labelled_sample
 
 #: Labelled documents of each class that a model is trained on, at most.
@@ -141,3 +141,39 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label that links of cosine 0.98 or more connect."""
     return vector_links.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the byte-level tokenizer and the piece model cut every document, and how common the links of their tokens are.
+
+    ``byte_level`` and ``pieces`` are paths, by default the files in the folder TOKENIZER_DIR.
+    """
+    place = os.environ.get("TOKENIZER_DIR", "")
+    definition = Path(byte_level or os.path.join(place, "byte_bpe_50k.json")).read_text(encoding="utf-8")
+    model = Path(pieces or os.path.join(place, "piece_bpe_32k.model")).read_bytes()
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), definition, model)
+    written = F.col("alignment.groups")
+    digest = F.when(written != "", F.sha2(written, 256)).otherwise("").alias("groups_sha256")
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    return token_alignment.add_link_counts(aligned.select("doc_id", *(f"alignment.{n}" for n in counts), digest, "alignment.pairs")).select(
+        "doc_id", *counts, "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to sixteen whitened components, one row for each."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
