@@ -10,7 +10,7 @@ JSON functions:
    to contain ``NaN`` is left alone;
 3. the text must be exactly one JSON object; Spark's JSON reader would
    otherwise accept trailing garbage after the first object, so the check
-   wraps the text in ``[...]`` and requires an array of length one;
+   wraps the text in an array and counts its elements;
 4. ``from_json`` with the wire schema types the fields: an integer field
    takes only a JSON integer within 32 bits (12.0 or "12" give NULL), and a
    string field takes a JSON string, or the text of a bare number.
@@ -102,12 +102,16 @@ _STRING_LITERAL = r'"(?:[^"\\\x00-\x1F]|\\.)*+"'
 def is_json_object(json_text: Column) -> Column:
     """True when the text is exactly one complete JSON object (never NULL).
 
-    Spark's parser reads single quotes and raw line breaks in strings and
-    stops at a closing bracket, so the text is put into an array with a
-    second element, and no quote may be left outside proper string literals.
+    Spark's parser stops at a closing bracket, so the text is counted inside
+    an array with a second element; a text with a closing bracket of its own
+    must also be alone in an array without one.  The parser reads single
+    quotes and raw line breaks in strings, so where a text has such characters,
+    no quote may be left outside proper string literals.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2
-    strict = ~F.regexp_replace(json_text, _STRING_LITERAL, "").rlike("[\"']")
+    elements = lambda rest: F.json_array_length(F.concat(F.lit("["), json_text, F.lit(rest)))
+    one_value = (elements(",0]") == 2) & F.when(json_text.contains("]"), elements("]") == 1).otherwise(True)
+    literal = ~F.regexp_replace(json_text, _STRING_LITERAL, "").rlike("[\"']")
+    strict = F.when(json_text.rlike(r"['\x00-\x1F]"), literal).otherwise(True)
     return F.coalesce(json_text.rlike(r"^\s*\{") & one_value & strict, F.lit(False))
 
 

@@ -43,6 +43,13 @@ def parse_orders_with_receipt(messages: DataFrame) -> DataFrame:
     return decoded.select(*keys, *type_order_fields(F.col(_RAW)))
 
 
+def order_times(messages: DataFrame) -> DataFrame:
+    """Receipt time and ``OrderDate`` of every topic record, without decoding its other fields."""
+    texts = messages.select("msg_time", json_text("value").alias(_JSON))
+    written = F.when(is_json_object(F.col(_JSON)), F.from_json(_JSON, "OrderDate STRING")["OrderDate"])
+    return texts.select("msg_time", written.alias("OrderDate")).select("msg_time", utc_timestamp("OrderDate").alias("OrderDate"))
+
+
 def typed_order_lines(lines: DataFrame) -> DataFrame:
     """Lines of the order file typed with the wire schema; one row per line, no filter.
 

@@ -9,7 +9,6 @@ database; jobs that keep streaming state use the session's checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Sequence
 from functools import reduce
@@ -21,7 +20,7 @@ from shoplens.operators import behaviour, marts, orders, quality, reports, varia
 from shoplens.plans import batch, orders as order_jobs
 from shoplens.sources.clickstream import read_events_parquet
 from shoplens.sources.orders import read_order_lines_parquet, read_topic, stream_topic_files
-from shoplens.sources.tables import ensure_database, qualified, read_table, table_location
+from shoplens.sources.tables import read_table
 from shoplens.streaming import schedule
 from shoplens.streaming.consumer import (
     ARCHIVE_TABLE,
@@ -31,6 +30,7 @@ from shoplens.streaming.consumer import (
     start_catch_up_aggregate,
     stop_all,
 )
+from shoplens.streaming.progress import job_settings, own_session, stream_table
 from shoplens.streaming.sinks import latest_window_values
 
 DATABASE = "shoplens"
@@ -298,44 +298,36 @@ def redelivered_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the order topic, as the minute-trigger stream sees it ------------------------------
 
 
-def _stream_settings(spark: SparkSession, data_dir: str) -> ConsumerSettings:
-    """One database and one set of checkpoints per topic folder, so that a later call resumes."""
-    database = f"{DATABASE}_{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
-    ensure_database(spark, database)
-    folder = posixpath.dirname(table_location(spark, ARCHIVE_TABLE, database))
-    return ConsumerSettings(checkpoint_root=posixpath.join(folder, "_checkpoints"), database=database, available_now=True)
-
-
-def _read_topic(spark: SparkSession, data_dir: str, metrics: Sequence[windows.WindowedMetric], archive: bool) -> ConsumerSettings:
-    """Run the archive and the aggregates over what is new in the topic files."""
-    settings = _stream_settings(spark, data_dir)
+def _read_topic(spark: SparkSession, data_dir: str, job: str, metrics: Sequence[windows.WindowedMetric], archive: bool) -> ConsumerSettings:
+    """Run a job's archive and aggregates over what is new in the topic files."""
+    session = own_session(spark)
     # A glob keeps the folder as the base path of the single topic file.
-    stream = stream_topic_files(spark, posixpath.join(data_dir, "{" + MESSAGES + "}"), base_path=data_dir)
+    files = posixpath.join(data_dir, "{" + MESSAGES + "}")
+    settings = job_settings(session, f"{DATABASE}_{job}", files)
+    stream = stream_topic_files(session, files, base_path=data_dir)
     queries = [start_archive(stream, settings)] if archive else []
     try:
         for metric in metrics:
-            queries.append(start_catch_up_aggregate(stream, topic(spark, data_dir), metric, settings))
+            queries.append(start_catch_up_aggregate(stream, topic(session, data_dir), metric, settings))
     except Exception:
         stop_all(queries)
         raise
-    await_order_consumer(spark, queries)
+    await_order_consumer(session, queries)
     return settings
 
 
-def _stream_table(spark: SparkSession, name: str, settings: ConsumerSettings) -> DataFrame:
-    """A table that the stream filled; one from an earlier session is read from its folder."""
-    table = qualified(name, settings.database)
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(table_location(spark, name, settings.database))
-
-
 def _latest_values(spark: SparkSession, metric: windows.WindowedMetric, settings: ConsumerSettings) -> DataFrame:
-    log = _stream_table(spark, metric.output, settings)
+    log = stream_table(spark, metric.output, settings)
     return latest_window_values(log, [metric.key, "window_start", "window_end"], [metric.value_name])
 
 
+def _stream_values(spark: SparkSession, data_dir: str, job: str, metric: windows.WindowedMetric) -> DataFrame:
+    return _latest_values(spark, metric, _read_topic(spark, data_dir, job, [metric], archive=False))
+
+
 def order_stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic and fill the three aggregates' tables; returns all final values."""
-    settings = _read_topic(spark, data_dir, windows.STREAM_METRICS, archive=True)
+    settings = _read_topic(spark, data_dir, "order_stream_consumer", windows.STREAM_METRICS, archive=True)
     outputs = [
         _latest_values(spark, m, settings).select(
             F.lit(m.output).alias("output"), F.col(m.key).alias("key"), "window_start", "window_end", F.col(m.value_name).cast("double").alias("value")
@@ -350,19 +342,19 @@ def order_window_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_avg_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_values(spark, windows.PRODUCT_AVG_QUANTITY, _read_topic(spark, data_dir, [windows.PRODUCT_AVG_QUANTITY], archive=False))
+    return _stream_values(spark, data_dir, "stream_product_avg_quantity", windows.PRODUCT_AVG_QUANTITY)
 
 
 def stream_city_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_values(spark, windows.CITY_ORDER_COUNT, _read_topic(spark, data_dir, [windows.CITY_ORDER_COUNT], archive=False))
+    return _stream_values(spark, data_dir, "stream_city_order_count", windows.CITY_ORDER_COUNT)
 
 
 def stream_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_values(spark, windows.CATEGORY_ORDER_COUNT, _read_topic(spark, data_dir, [windows.CATEGORY_ORDER_COUNT], archive=False))
+    return _stream_values(spark, data_dir, "stream_category_order_count", windows.CATEGORY_ORDER_COUNT)
 
 
 def stream_category_units_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest_values(spark, windows.CATEGORY_UNITS_ORDERED, _read_topic(spark, data_dir, [windows.CATEGORY_UNITS_ORDERED], archive=False))
+    return _stream_values(spark, data_dir, "stream_category_units_ordered", windows.CATEGORY_UNITS_ORDERED)
 
 
 def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,5 +363,5 @@ def late_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive what is new in the topic files and return the whole archive."""
-    settings = _read_topic(spark, data_dir, [], archive=True)
-    return _stream_table(spark, ARCHIVE_TABLE, settings).drop("batch_id")
+    settings = _read_topic(spark, data_dir, "order_archive_stream", [], archive=True)
+    return stream_table(spark, ARCHIVE_TABLE, settings).drop("batch_id")

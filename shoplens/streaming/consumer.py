@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.orders import parse_orders, parse_orders_with_receipt
+from shoplens.operators.orders import order_times, parse_orders, parse_orders_with_receipt
 from shoplens.operators.windows import STREAM_METRICS, WindowedMetric, flatten_window, windowed_aggregate
 from shoplens.streaming import schedule
 from shoplens.streaming.sinks import BatchTable
@@ -105,7 +105,7 @@ def start_catch_up_aggregate(topic: DataFrame, received: DataFrame, metric: Wind
     however the files are cut into batches.  A window's state is kept until
     no later minute can count in it.
     """
-    minutes = schedule.minute_schedule(schedule.with_batch_minute(parse_orders_with_receipt(received)))
+    minutes = schedule.minute_schedule(schedule.with_batch_minute(order_times(received)))
     records = schedule.with_batch_minute(parse_orders_with_receipt(topic)).join(minutes, schedule.BATCH_MINUTE, "left")
     windows = schedule.expand_windows(records, [metric]).withColumnRenamed("key", metric.key)
     size, delay = (int(x.split()[0]) for x in (metric.size, metric.delay))

@@ -11,6 +11,8 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -247,10 +249,38 @@ def test_rocksdb_state_store_gives_the_same_values(spark, scratch):
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_units_per_category_come_from_a_stream_that_resumes(spark, sf0001):
-    first = set(folder.stream_category_units_ordered(spark, sf0001).collect())
-    log = folder._stream_table(spark, windows.CATEGORY_UNITS_ORDERED.output, folder._stream_settings(spark, sf0001))
-    written = log.count()
-    assert first and written >= len(first)
-    assert set(folder.stream_category_units_ordered(spark, sf0001).collect()) == first
-    assert log.count() == written
+STREAM_JOBS = (
+    folder.order_stream_consumer,
+    folder.order_archive_stream,
+    folder.stream_product_avg_quantity,
+    folder.stream_city_order_count,
+    folder.stream_category_order_count,
+    folder.stream_category_units_ordered,
+)
+
+
+def test_stream_jobs_run_side_by_side_and_resume(spark, sf0001):
+    run = lambda job: job(spark, sf0001)
+    with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
+        tables = list(pool.map(run, STREAM_JOBS))
+    first = [Counter(map(repr, t.collect())) for t in tables]
+    assert all(first)
+    again = [Counter(map(repr, run(job).collect())) for job in STREAM_JOBS]
+    assert again == first
+    assert tables[1].count() == first[1].total()  # nothing was added to the archive
+
+
+def test_stream_jobs_read_new_files_and_start_afresh_when_one_changed(spark, scratch):
+    place = scratch / f"replaced-{uuid.uuid4().hex[:8]}"
+    files = place / folder.MESSAGES
+    received = dt.datetime(2024, 1, 1, 14, 0, tzinfo=dt.timezone.utc)
+    batch = lambda *ids: [{"msg_time": received, "value": order(n, "Home", "2024-01-01 12:01:00")} for n in ids]
+    ids = lambda: sorted(r.OrderID for r in folder.order_archive_stream(spark, str(place)).collect())
+    counts = lambda: {r.order_count for r in folder.stream_category_order_count(spark, str(place)).collect()}
+
+    write_batches(files, [batch(1, 2)])
+    assert ids() == [1, 2] and counts() == {2}
+    write_batches(files, [batch(3)], first_offset=2, first_index=1)
+    assert ids() == [1, 2, 3] and counts() == {3}
+    write_batches(files, [batch(7, 8, 9, 10)], first_index=0)
+    assert ids() == [3, 7, 8, 9, 10] and counts() == {5}
