@@ -5,35 +5,40 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import marts, quality, reports
+from shoplens.sources.clickstream import read_events_csv
 from shoplens.sources.tables import read_table, write_table
 
 EVENT_WINDOW = "event_window"
 USER_BEHAVIOR = "user_behavior"
 PRICE_VARIATION = "price_variation"
+CLEANED_EVENTS = "clickstream_cleaned"
 REJECTED_EVENTS = "clickstream_rejected_rows"
 
 
 def load_marts(events: DataFrame, database: str | None = None) -> DataFrame:
     """Clean the raw log once and replace the three marts; returns the cleaned rows.
 
-    The cleaned rows are persisted while the three tables are written, so
-    the export is parsed once instead of three times.  ``event_window`` is
-    partitioned by year and month, so month filters prune directories.
-    Running the job twice leaves the same tables.
+    The cleaned rows are written first, as a table of their own; the marts
+    and the returned rows are read from it, so the export is parsed once.
+    ``event_window`` is partitioned by year and month, so month filters prune
+    directories.  Running the job twice leaves the same tables.
     """
-    cleaned = marts.clean_events(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(marts.event_window(cleaned), EVENT_WINDOW, database, partition_by=("year", "month"))
-        write_table(marts.user_behavior(cleaned), USER_BEHAVIOR, database)
-        write_table(marts.price_variation(cleaned), PRICE_VARIATION, database)
-    finally:
-        cleaned.unpersist()
-    return marts.clean_events(events)
+    spark = events.sparkSession
+    write_table(marts.clean_events(events), CLEANED_EVENTS, database)
+    cleaned = read_table(spark, CLEANED_EVENTS, database)
+    write_table(marts.event_window(cleaned), EVENT_WINDOW, database, partition_by=("year", "month"))
+    write_table(marts.user_behavior(cleaned), USER_BEHAVIOR, database)
+    write_table(marts.price_variation(cleaned), PRICE_VARIATION, database)
+    return cleaned
+
+
+def load_marts_from_csv(spark: SparkSession, path: str, database: str | None = None) -> DataFrame:
+    """Replace the three marts from the CSV export at ``path``; returns the cleaned rows."""
+    return load_marts(read_events_csv(spark, path), database)
 
 
 def read_marts(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:

@@ -25,11 +25,16 @@ def select_raw_events(df: DataFrame) -> DataFrame:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """The clickstream CSV export with a header, every column read as text.
 
-    No schema inference (which would need an extra pass over the file and
-    could type ids as numbers); an empty cell is NULL.
+    Cells in quotes may hold commas, line breaks, backslashes and doubled
+    quotes.  White space is kept; an empty cell is NULL, quoted or not.  No
+    schema inference (which would need an extra pass over the file and could
+    type ids as numbers).
+
+    As a record may go on in the next line, one task reads a whole file: give
+    a large export as a folder of many files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return select_raw_events(raw)
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return select_raw_events(raw).select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_EVENT_COLUMNS])
 
 
 def read_events_parquet(spark: SparkSession, path: str) -> DataFrame:
