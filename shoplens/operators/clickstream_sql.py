@@ -9,7 +9,7 @@ first, so ascending sorts say ``NULLS FIRST``.
 
 # The cleaned rows: valid finite price above zero, date from the leading
 # yyyy-MM-dd of the event time.
-_CLEANED = r"""
+CLEANED_WITH_SQL = r"""
 WITH trimmed AS (
     SELECT *, regexp_replace(price, '^\s+|\s+$', '', 'g') AS price_text
     FROM shop_events
@@ -38,24 +38,24 @@ cleaned AS (
 
 _MONEY = "CAST(SUM(CAST(price AS DECIMAL(18,4))) AS DOUBLE)"
 
-CLEANED_EVENTS_SQL = _CLEANED + """
+CLEANED_EVENTS_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, event_type, year, month, day, category_id, category_code, product_id, user_id, price
 FROM cleaned
 """
 
-EVENT_WINDOW_SQL = _CLEANED + """
+EVENT_WINDOW_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, event_type, year, month, day, category_id, product_id, price FROM cleaned
 """
 
-USER_BEHAVIOR_SQL = _CLEANED + """
+USER_BEHAVIOR_SQL = CLEANED_WITH_SQL + """
 SELECT user_id, category_id, price, event_type, product_id FROM cleaned
 """
 
-PRICE_VARIATION_SQL = _CLEANED + """
+PRICE_VARIATION_SQL = CLEANED_WITH_SQL + """
 SELECT event_date AS event_time, product_id, category_id, category_code, price FROM cleaned
 """
 
-EVENT_WINDOW_SUBUNIT_PARITY_SQL = _CLEANED + """
+EVENT_WINDOW_SUBUNIT_PARITY_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, event_type, year, month, day, category_id, product_id, price
 FROM cleaned WHERE price >= 1
 """
@@ -125,7 +125,7 @@ SELECT check_name, CAST(row_count AS BIGINT) AS row_count FROM (
 )
 """
 
-DAILY_VIEW_CHANGE_SQL = _CLEANED + """
+DAILY_VIEW_CHANGE_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, category_id, daily_views,
        daily_views - LAG(daily_views, 1, 0) OVER (
            PARTITION BY category_id ORDER BY event_date NULLS FIRST) AS change_in_daily_views
@@ -134,28 +134,28 @@ FROM (SELECT event_date, category_id, count(*) AS daily_views
 ORDER BY event_date NULLS FIRST, category_id NULLS FIRST
 """
 
-MONTHLY_CATEGORY_SALES_SQL = _CLEANED + f"""
+MONTHLY_CATEGORY_SALES_SQL = CLEANED_WITH_SQL + f"""
 SELECT year, month, category_id, {_MONEY} AS total_sales,
        count(DISTINCT product_id) AS unique_products_sold
 FROM cleaned GROUP BY year, month, category_id
 ORDER BY year NULLS FIRST, month NULLS FIRST, category_id NULLS FIRST
 """
 
-MONTHLY_CATEGORY_PURCHASES_SQL = _CLEANED + f"""
+MONTHLY_CATEGORY_PURCHASES_SQL = CLEANED_WITH_SQL + f"""
 SELECT year, month, category_id, {_MONEY} AS total_sales,
        count(DISTINCT product_id) AS unique_products_sold
 FROM cleaned WHERE event_type = 'purchase' GROUP BY year, month, category_id
 ORDER BY year NULLS FIRST, month NULLS FIRST, category_id NULLS FIRST
 """
 
-CATEGORY_SPENDER_RANK_SQL = _CLEANED + """
+CATEGORY_SPENDER_RANK_SQL = CLEANED_WITH_SQL + """
 SELECT category_id, user_id,
        CAST(rank() OVER (PARTITION BY category_id
                          ORDER BY sum(CAST(price AS DECIMAL(18,4))) DESC) AS INTEGER) AS rank
 FROM cleaned GROUP BY category_id, user_id
 """
 
-CATEGORY_TOP_SPENDERS_SQL = _CLEANED + """
+CATEGORY_TOP_SPENDERS_SQL = CLEANED_WITH_SQL + """
 SELECT category_id, user_id, CAST(total AS DOUBLE) AS total_spent, rank FROM (
     SELECT category_id, user_id, sum(CAST(price AS DECIMAL(18,4))) AS total,
            CAST(rank() OVER (PARTITION BY category_id
@@ -164,7 +164,7 @@ SELECT category_id, user_id, CAST(total AS DOUBLE) AS total_spent, rank FROM (
 WHERE rank <= 1
 """
 
-USER_CONVERSION_SQL = _CLEANED + """
+USER_CONVERSION_SQL = CLEANED_WITH_SQL + """
 SELECT user_id, category_id,
        CAST(sum(CASE WHEN event_type = 'purchase' THEN CAST(price AS DECIMAL(18,4)) ELSE 0 END) AS DOUBLE)
            AS total_spent_on_purchases,
@@ -175,7 +175,7 @@ SELECT user_id, category_id,
 FROM cleaned GROUP BY user_id, category_id
 """
 
-USER_SPEND_PER_VIEW_SQL = _CLEANED + """
+USER_SPEND_PER_VIEW_SQL = CLEANED_WITH_SQL + """
 SELECT user_id,
        CAST(spent AS DOUBLE) AS total_spent_on_purchases,
        views AS number_of_views,
@@ -186,13 +186,13 @@ FROM (SELECT user_id,
       FROM cleaned GROUP BY user_id)
 """
 
-USER_CATEGORY_SPEND_SQL = _CLEANED + f"""
+USER_CATEGORY_SPEND_SQL = CLEANED_WITH_SQL + f"""
 SELECT category_id, user_id, {_MONEY} AS total_spent
 FROM cleaned GROUP BY category_id, user_id
 ORDER BY sum(CAST(price AS DECIMAL(18,4))) DESC, category_id NULLS FIRST, user_id NULLS FIRST
 """
 
-USER_CATEGORY_PURCHASES_SQL = _CLEANED + f"""
+USER_CATEGORY_PURCHASES_SQL = CLEANED_WITH_SQL + f"""
 SELECT category_id, user_id, {_MONEY} AS total_spent
 FROM cleaned WHERE event_type = 'purchase' GROUP BY category_id, user_id
 ORDER BY sum(CAST(price AS DECIMAL(18,4))) DESC, category_id NULLS FIRST, user_id NULLS FIRST
@@ -214,18 +214,18 @@ FROM sums WHERE rows_in_month > 0
 ORDER BY total - coalesce(previous, 0) DESC, product_id NULLS FIRST
 """
 
-PRODUCT_SALES_GROWTH_SQL = _CLEANED + _GROWTH.format(where="")
+PRODUCT_SALES_GROWTH_SQL = CLEANED_WITH_SQL + _GROWTH.format(where="")
 
-PRODUCT_PURCHASE_GROWTH_SQL = _CLEANED + _GROWTH.format(where="WHERE event_type = 'purchase'")
+PRODUCT_PURCHASE_GROWTH_SQL = CLEANED_WITH_SQL + _GROWTH.format(where="WHERE event_type = 'purchase'")
 
-MONTHLY_PRODUCT_RANK_SQL = _CLEANED + f"""
+MONTHLY_PRODUCT_RANK_SQL = CLEANED_WITH_SQL + f"""
 SELECT year, month, product_id, {_MONEY} AS total_sales,
        CAST(rank() OVER (PARTITION BY year, month
                          ORDER BY sum(CAST(price AS DECIMAL(18,4))) DESC) AS INTEGER) AS sales_rank
 FROM cleaned WHERE event_type = 'purchase' GROUP BY year, month, product_id
 """
 
-OVERALL_PRODUCT_RANK_SQL = _CLEANED + """
+OVERALL_PRODUCT_RANK_SQL = CLEANED_WITH_SQL + """
 SELECT product_id, CAST(total AS DOUBLE) AS total_sales, sales_rank FROM (
     SELECT product_id, sum(CAST(price AS DECIMAL(18,4))) AS total,
            CAST(rank() OVER (ORDER BY sum(CAST(price AS DECIMAL(18,4))) DESC) AS INTEGER) AS sales_rank
@@ -233,21 +233,21 @@ SELECT product_id, CAST(total AS DOUBLE) AS total_sales, sales_rank FROM (
 WHERE sales_rank <= 100
 """
 
-CATEGORY_PRODUCT_SALES_SQL = _CLEANED + f"""
+CATEGORY_PRODUCT_SALES_SQL = CLEANED_WITH_SQL + f"""
 SELECT category_id, product_id, {_MONEY} AS total_sales
 FROM cleaned GROUP BY category_id, product_id
 ORDER BY category_id NULLS FIRST, sum(CAST(price AS DECIMAL(18,4))) DESC, product_id NULLS FIRST
 LIMIT 10
 """
 
-CATEGORY_PRODUCT_PURCHASES_SQL = _CLEANED + f"""
+CATEGORY_PRODUCT_PURCHASES_SQL = CLEANED_WITH_SQL + f"""
 SELECT category_id, product_id, {_MONEY} AS total_sales
 FROM cleaned WHERE event_type = 'purchase' GROUP BY category_id, product_id
 ORDER BY category_id NULLS FIRST, sum(CAST(price AS DECIMAL(18,4))) DESC, product_id NULLS FIRST
 LIMIT 10
 """
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = _CLEANED + """
+TOP_PRODUCTS_PER_CATEGORY_SQL = CLEANED_WITH_SQL + """
 SELECT category_id, product_id, CAST(total AS DOUBLE) AS total_sales, position FROM (
     SELECT category_id, product_id, sum(CAST(price AS DECIMAL(18,4))) AS total,
            CAST(row_number() OVER (PARTITION BY category_id
@@ -261,17 +261,17 @@ _BAND = """CASE WHEN price < 200 THEN 'Less than 200e'
                 WHEN price BETWEEN 200 AND 400 THEN '200e-400e'
                 ELSE 'More than 400e' END"""
 
-PRICE_BAND_SALES_SQL = _CLEANED + f"""
+PRICE_BAND_SALES_SQL = CLEANED_WITH_SQL + f"""
 SELECT {_BAND} AS price_category, count(*) AS number_of_sales
 FROM cleaned WHERE event_type = 'purchase' GROUP BY 1
 """
 
-CATEGORY_PRICE_BAND_SALES_SQL = _CLEANED + f"""
+CATEGORY_PRICE_BAND_SALES_SQL = CLEANED_WITH_SQL + f"""
 SELECT category_id, {_BAND} AS price_category, count(*) AS number_of_sales
 FROM cleaned WHERE event_type = 'purchase' GROUP BY 1, 2
 """
 
-CART_ABANDONMENT_SQL = _CLEANED + """
+CART_ABANDONMENT_SQL = CLEANED_WITH_SQL + """
 SELECT product_id,
        count(*) FILTER (WHERE event_type = 'cart') - count(*) FILTER (WHERE event_type = 'purchase')
            AS cart_without_purchase
@@ -280,7 +280,7 @@ ORDER BY cart_without_purchase DESC, product_id NULLS FIRST
 LIMIT 50
 """
 
-CARTED_NEVER_PURCHASED_SQL = _CLEANED + """
+CARTED_NEVER_PURCHASED_SQL = CLEANED_WITH_SQL + """
 , pairs AS (
     SELECT user_id, product_id,
            count(*) FILTER (WHERE event_type = 'cart') AS carts,
@@ -295,7 +295,7 @@ ORDER BY carts_without_purchase DESC, product_id
 LIMIT 50
 """
 
-CATEGORY_MONTHLY_FUNNEL_SQL = _CLEANED + """
+CATEGORY_MONTHLY_FUNNEL_SQL = CLEANED_WITH_SQL + """
 SELECT year, month, category_id, views, carts, removals, purchases,
        carts / greatest(views, 1) AS cart_rate,
        purchases / greatest(carts, 1) AS purchase_rate
@@ -307,7 +307,7 @@ FROM (SELECT year, month, category_id,
       FROM cleaned GROUP BY year, month, category_id)
 """
 
-PRODUCT_CONVERSION_SQL = _CLEANED + """
+PRODUCT_CONVERSION_SQL = CLEANED_WITH_SQL + """
 SELECT product_id, views, carts, purchases, revenue, purchases / greatest(views, 1) AS view_to_purchase
 FROM (SELECT product_id,
              count(*) FILTER (WHERE event_type = 'view') AS views,
@@ -318,7 +318,7 @@ FROM (SELECT product_id,
       FROM cleaned GROUP BY product_id)
 """
 
-CART_REMOVAL_RATE_SQL = _CLEANED + """
+CART_REMOVAL_RATE_SQL = CLEANED_WITH_SQL + """
 SELECT product_id, carts, removals, removals / greatest(carts, 1) AS removal_rate
 FROM (SELECT product_id,
              count(*) FILTER (WHERE event_type = 'cart') AS carts,
@@ -326,12 +326,12 @@ FROM (SELECT product_id,
       FROM cleaned WHERE event_type IN ('cart', 'remove_from_cart') GROUP BY product_id)
 """
 
-DAILY_EVENT_TYPE_COUNTS_SQL = _CLEANED + """
+DAILY_EVENT_TYPE_COUNTS_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM cleaned GROUP BY event_date, event_type
 """
 
-DAILY_PRODUCT_PRICE_RANGE_SQL = _CLEANED + """
+DAILY_PRODUCT_PRICE_RANGE_SQL = CLEANED_WITH_SQL + """
 SELECT product_id, event_date, min_price, max_price, distinct_prices,
        max_price - lag(max_price) OVER (PARTITION BY product_id ORDER BY event_date) AS change_from_previous
 FROM (SELECT product_id, event_date, min(price) AS min_price, max(price) AS max_price,
@@ -340,14 +340,14 @@ FROM (SELECT product_id, event_date, min(price) AS min_price, max(price) AS max_
       GROUP BY product_id, event_date)
 """
 
-PRODUCT_PRICE_RANGE_SQL = _CLEANED + """
+PRODUCT_PRICE_RANGE_SQL = CLEANED_WITH_SQL + """
 SELECT product_id, min(price) AS min_price, max(price) AS max_price, max(price) - min(price) AS spread,
        count(DISTINCT price) AS distinct_prices, min(event_date) AS first_date, max(event_date) AS last_date,
        count(*) AS observations
 FROM cleaned WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
-MONTHLY_CATEGORY_ACTIVE_USERS_SQL = _CLEANED + """
+MONTHLY_CATEGORY_ACTIVE_USERS_SQL = CLEANED_WITH_SQL + """
 SELECT year, month, category_id,
        count(DISTINCT user_id) AS active_users,
        count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
@@ -359,16 +359,16 @@ FROM cleaned GROUP BY year, month, category_id
 # against these within the stated error, not for equality.
 MONTHLY_CATEGORY_SALES_EXACT_SQL = MONTHLY_CATEGORY_SALES_SQL
 
-DAILY_CATEGORY_VIEWERS_EXACT_SQL = _CLEANED + """
+DAILY_CATEGORY_VIEWERS_EXACT_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, category_id, count(*) AS views, count(DISTINCT user_id) AS viewers
 FROM cleaned WHERE event_type = 'view' GROUP BY event_date, category_id
 """
 
-CATEGORY_PURCHASE_PRICES_SQL = _CLEANED + """
+CATEGORY_PURCHASE_PRICES_SQL = CLEANED_WITH_SQL + """
 SELECT category_id, price FROM cleaned WHERE event_type = 'purchase'
 """
 
-SESSION_FUNNEL_SQL = _CLEANED + """
+SESSION_FUNNEL_SQL = CLEANED_WITH_SQL + """
 SELECT event_date, count(*) AS sessions,
        count(*) FILTER (WHERE viewed) AS view_sessions,
        count(*) FILTER (WHERE carted) AS cart_sessions,
@@ -384,12 +384,12 @@ FROM (SELECT event_date, user_session,
 GROUP BY event_date
 """
 
-BRAND_MONTHLY_SALES_SQL = _CLEANED + f"""
+BRAND_MONTHLY_SALES_SQL = CLEANED_WITH_SQL + f"""
 SELECT year, month, brand, {_MONEY} AS revenue, count(*) AS purchases, count(DISTINCT user_id) AS buyers
 FROM cleaned WHERE event_type = 'purchase' GROUP BY year, month, brand
 """
 
-HOURLY_ACTIVITY_PROFILE_SQL = _CLEANED + r"""
+HOURLY_ACTIVITY_PROFILE_SQL = CLEANED_WITH_SQL + r"""
 SELECT CAST(isodow(event_date) AS INTEGER) AS weekday,
        CAST(substr(event_time_text, 12, 2) AS INTEGER) AS hour,
        count(*) AS events,

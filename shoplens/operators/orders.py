@@ -158,3 +158,50 @@ __all__ = [
     "rejected_order_lines",
     "typed_order_lines",
 ]
+
+
+def unmatched_order_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Products of orders that only the order file has, or only the topic it was published to.
+
+    ``lines`` is the order file as text, ``messages`` the topic.  Both are
+    matched on ``OrderID``, typed on each side, and on ``Product`` exactly as
+    written; a pair with a NULL matches nothing.  ``source`` says which side has
+    the pair (``file`` or ``topic``), ``line_count`` how often, repeated lines
+    and redelivered messages included.
+    """
+    pair = ["OrderID", "Product"]
+    counted = lambda typed, name: typed.groupBy(*pair).agg(F.count("*").alias(name))
+    file, topic = counted(typed_order_lines(lines), "in_file"), counted(parse_orders(messages), "in_topic")
+    both = file.join(topic, pair, "full").where("in_file IS NULL OR in_topic IS NULL")
+    return both.select(F.when(F.col("in_topic").isNull(), "file").otherwise("topic").alias("source"), *pair, F.coalesce("in_file", "in_topic").alias("line_count"))
+
+
+CUSTOMER_GROUPS = ("Category", "CustomerGender", "CustomerAgeRange")
+
+
+def customer_group_sales(messages: DataFrame) -> DataFrame:
+    """Orders, units and revenue by category, customer gender and age range, with subtotals of every combination.
+
+    ``grouped_by`` names the columns of a row's level, so a customer of
+    unknown gender (NULL) is told from a subtotal over all genders.  Messages
+    with identical values count once.  ``orders`` are distinct order ids;
+    revenue is quantity times price less the discount, where both are known.
+
+    Sales are added up per order first.  The levels then combine these sums,
+    and each order is counted in its own group before groups are totalled, so
+    no level needs the distinct ids of a group in one place.
+    """
+    texts = messages.select("value").distinct().select(json_text("value").alias(_JSON)).where(is_json_object(F.col(_JSON)))
+    records = texts.select(decode_json_text(_JSON).alias(_RAW)).select(*type_order_fields(F.col(_RAW)))
+    revenue = F.col("QuantityOrdered") * F.col("PriceEach") * (1 - F.coalesce("Discount", F.lit(0.0)))
+    sums = lambda units, money: [F.sum(units).alias("units"), F.sum(money).alias("revenue")]
+    per_order = records.groupBy(*CUSTOMER_GROUPS, "OrderID").agg(*sums(F.col("QuantityOrdered").cast("long"), revenue))
+
+    levels = [[c for i, c in enumerate(CUSTOMER_GROUPS) if bits >> i & 1] for bits in range(1 << len(CUSTOMER_GROUPS))]
+    entry = lambda level: F.struct(
+        F.lit(",".join(level)).alias("grouped_by"), *[(F.col(c) if c in level else F.lit(None).cast("string")).alias(c) for c in CUSTOMER_GROUPS]
+    )
+    keys = ["grouped_by", *CUSTOMER_GROUPS]
+    expanded = per_order.select("OrderID", "units", "revenue", F.inline(F.array(*map(entry, levels))))
+    orders = expanded.groupBy(*keys, "OrderID").agg(*sums("units", "revenue"))
+    return orders.groupBy(*keys).agg(F.count("OrderID").alias("orders"), *sums("units", "revenue"))

@@ -188,3 +188,22 @@ CITY_ORDER_COUNT_SQL = window_report_sql("CityStore", 1200, 600, "count", "total
 CATEGORY_ORDER_COUNT_SQL = window_report_sql("Category", 600, 300, "count", "order_count")
 CATEGORY_UNITS_ORDERED_SQL = window_report_sql("Category", 600, 300, "sum", "units_ordered")
 CITY_DISTINCT_ORDER_COUNT_SQL = window_report_sql("CityStore", 1200, 600, "distinct", "distinct_orders")
+
+ORDER_LINES_VS_TOPIC_SQL = _DECODED.replace("FROM order_messages", "FROM order_file_topic") + f""",
+file AS (SELECT OrderID, Product, count(*) AS line_count FROM ({ORDER_LINES_TYPED_SQL}) GROUP BY ALL),
+topic AS (SELECT OrderID, Product, count(*) AS line_count FROM decoded GROUP BY ALL)
+SELECT 'file' AS source, * FROM file WHERE NOT EXISTS (SELECT 1 FROM topic t WHERE t.OrderID = file.OrderID AND t.Product = file.Product)
+UNION ALL
+SELECT 'topic', * FROM topic WHERE NOT EXISTS (SELECT 1 FROM file f WHERE f.OrderID = topic.OrderID AND f.Product = topic.Product)
+"""
+
+CUSTOMER_GROUP_SALES_SQL = _DECODED.replace("FROM order_messages", "FROM (SELECT DISTINCT ON (value) * FROM order_messages)").replace(
+    "FROM objects", "FROM objects WHERE text IS NOT NULL"
+) + """
+SELECT concat_ws(',', CASE WHEN grouping(Category) = 0 THEN 'Category' END, CASE WHEN grouping(CustomerGender) = 0 THEN 'CustomerGender' END,
+                 CASE WHEN grouping(CustomerAgeRange) = 0 THEN 'CustomerAgeRange' END) AS grouped_by,
+       Category, CustomerGender, CustomerAgeRange,
+       count(DISTINCT OrderID) AS orders, CAST(sum(QuantityOrdered) AS BIGINT) AS units,
+       sum(QuantityOrdered * PriceEach * (1 - coalesce(Discount, 0))) AS revenue
+FROM decoded GROUP BY CUBE (Category, CustomerGender, CustomerAgeRange)
+"""

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import behaviour, marts, orders, quality, reports, variants, windows
+from shoplens.operators import behaviour, buyers, marts, orders, quality, reports, variants, windows
 from shoplens.plans import batch, orders as order_jobs
 from shoplens.sources.clickstream import read_events_parquet
 from shoplens.sources.orders import read_order_lines_parquet, read_topic, stream_topic_files
@@ -37,6 +37,7 @@ DATABASE = "shoplens"
 EVENTS = "shop_events.parquet"
 MESSAGES = "order_messages.parquet"
 ORDER_LINES = "order_lines.parquet"
+ORDER_FILE_TOPIC = "order_file_topic.parquet"
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +244,25 @@ def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.hourly_activity_profile(rows)
 
 
+# -- buyers -------------------------------------------------------------------------
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.also_bought_products(cleaned(spark, data_dir))
+
+
+def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_rfm_scores(cleaned(spark, data_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_cohort_retention(cleaned(spark, data_dir))
+
+
+def cart_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.cart_price_change(marts.clean_events(events(spark, data_dir), extra_columns=("event_time",)))
+
+
 # -- the order file ---------------------------------------------------------------
 
 
@@ -259,6 +279,11 @@ def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_jobs.publish_order_lines(order_lines(spark, data_dir), DATABASE)
 
 
+def order_lines_vs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    published = read_topic(spark, posixpath.join(data_dir, ORDER_FILE_TOPIC))
+    return orders.unmatched_order_lines(order_lines(spark, data_dir), published)
+
+
 # -- the order topic, batch ---------------------------------------------------------
 
 
@@ -295,6 +320,10 @@ def redelivered_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.redelivered_messages(topic(spark, data_dir))
 
 
+def customer_group_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_group_sales(topic(spark, data_dir))
+
+
 # -- the order topic, as the minute-trigger stream sees it ------------------------------
 
 

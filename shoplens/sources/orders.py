@@ -71,8 +71,8 @@ def kafka_records(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A batch read of topic records stored as files."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_COLUMNS)
+    """A batch read of topic records stored as files; the partition number keeps the width it was stored with."""
+    return spark.read.parquet(path).select(*TOPIC_COLUMNS)
 
 
 def stream_topic_files(

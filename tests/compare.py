@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("shop_events", "order_messages", "order_lines")
+TABLES = ("shop_events", "order_messages", "order_lines", "order_file_topic")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
