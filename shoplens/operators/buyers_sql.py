@@ -70,3 +70,23 @@ SELECT p.user_id, p.product_id, p.moment AS purchased_at, p.price AS price_paid,
 FROM (SELECT * FROM timed WHERE event_type = 'purchase') p
 ASOF LEFT JOIN carts c ON p.user_id = c.user_id AND p.product_id = c.product_id AND p.moment >= c.moment
 """
+
+VISITOR_SESSIONS_SQL = rf"""
+WITH raw AS (
+    SELECT *, event_time AS event_time_text, regexp_replace(price, '^\s+|\s+$', '', 'g') AS price_text FROM shop_events
+),
+timed AS (
+    SELECT user_id, {_TIME} AS moment,
+           CASE WHEN event_type = 'purchase' AND regexp_matches(price_text, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+                THEN TRY_CAST(price_text AS DOUBLE) END AS paid
+    FROM raw WHERE user_id IS NOT NULL AND moment IS NOT NULL
+),
+marked AS (
+    SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > INTERVAL 30 MINUTES, true) AS starts FROM timed
+),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY user_id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(moment) AS visit_start, max(moment) AS visit_end, count(*) AS events,
+       count_if(coalesce(paid > 0 AND isfinite(paid), false)) AS purchases,
+       CAST(coalesce(sum(CAST(paid AS DECIMAL(38,10))) FILTER (paid > 0 AND isfinite(paid)), 0) AS DOUBLE) AS revenue
+FROM numbered GROUP BY user_id, visit
+"""

@@ -207,3 +207,8 @@ SELECT concat_ws(',', CASE WHEN grouping(Category) = 0 THEN 'Category' END, CASE
        sum(QuantityOrdered * PriceEach * (1 - coalesce(Discount, 0))) AS revenue
 FROM decoded GROUP BY CUBE (Category, CustomerGender, CustomerAgeRange)
 """
+
+DISTINCT_ORDER_STREAM_SQL = _DECODED.replace("FROM order_messages", """FROM (
+        SELECT * FROM order_file_topic
+        QUALIFY value IS NULL OR coalesce(msg_time - lag(msg_time) OVER (PARTITION BY value ORDER BY msg_time, msg_partition, msg_offset)
+                                          > INTERVAL 10 MINUTES, true))""") + f"SELECT msg_partition, msg_offset, {_FIELDS} FROM decoded\n"

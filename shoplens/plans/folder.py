@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import behaviour, buyers, marts, orders, quality, reports, variants, windows
+from shoplens.operators import behaviour, buyers, forecast, marts, orders, quality, reports, variants, visits, windows
 from shoplens.plans import batch, orders as order_jobs
-from shoplens.sources.clickstream import read_events_parquet
+from shoplens.sources.clickstream import read_events_parquet, stream_events_parquet
 from shoplens.sources.orders import read_order_lines_parquet, read_topic, stream_topic_files
 from shoplens.sources.tables import read_table
 from shoplens.streaming import schedule
@@ -30,8 +30,10 @@ from shoplens.streaming.consumer import (
     start_catch_up_aggregate,
     stop_all,
 )
+from shoplens.streaming.distinct import DISTINCT_TABLE, start_distinct_archive
 from shoplens.streaming.progress import job_settings, own_session, stream_table
 from shoplens.streaming.sinks import latest_window_values
+from shoplens.streaming.visits import VISIT_PARTS, start_visits, visits_so_far
 
 DATABASE = "shoplens"
 EVENTS = "shop_events.parquet"
@@ -263,6 +265,10 @@ def cart_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cart_price_change(marts.clean_events(events(spark, data_dir), extra_columns=("event_time",)))
 
 
+def session_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.session_purchase_forecast(events(spark, data_dir))
+
+
 # -- the order file ---------------------------------------------------------------
 
 
@@ -327,11 +333,15 @@ def customer_group_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the order topic, as the minute-trigger stream sees it ------------------------------
 
 
+def _files(data_dir: str, table: str) -> str:
+    """A pattern that keeps the folder as the base path of a single table file."""
+    return posixpath.join(data_dir, "{" + table + "}")
+
+
 def _read_topic(spark: SparkSession, data_dir: str, job: str, metrics: Sequence[windows.WindowedMetric], archive: bool) -> ConsumerSettings:
     """Run a job's archive and aggregates over what is new in the topic files."""
     session = own_session(spark)
-    # A glob keeps the folder as the base path of the single topic file.
-    files = posixpath.join(data_dir, "{" + MESSAGES + "}")
+    files = _files(data_dir, MESSAGES)
     settings = job_settings(session, f"{DATABASE}_{job}", files)
     stream = stream_topic_files(session, files, base_path=data_dir)
     queries = [start_archive(stream, settings)] if archive else []
@@ -394,3 +404,28 @@ def order_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive what is new in the topic files and return the whole archive."""
     settings = _read_topic(spark, data_dir, "order_archive_stream", [], archive=True)
     return stream_table(spark, ARCHIVE_TABLE, settings).drop("batch_id")
+
+
+def distinct_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive what is new in the published topic, copies left out, and return the whole archive."""
+    session = own_session(spark)
+    files = _files(data_dir, ORDER_FILE_TOPIC)
+    settings = job_settings(session, f"{DATABASE}_distinct_order_stream", files)
+    stored = read_topic(session, posixpath.join(data_dir, ORDER_FILE_TOPIC)).schema
+    await_order_consumer(session, [start_distinct_archive(stream_topic_files(session, files, base_path=data_dir, schema=stored), settings)])
+    return stream_table(spark, DISTINCT_TABLE, settings).drop("batch_id")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits in the finished log; the stream's table of visits is brought up to date as well."""
+    stream_visits(spark, data_dir)
+    return visits.in_shop_currency(visits.visitor_sessions(events(spark, data_dir)))
+
+
+def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits from the log read as a stream, which resumes with new files."""
+    session = own_session(spark)
+    files = _files(data_dir, EVENTS)
+    settings = job_settings(session, f"{DATABASE}_visitor_sessions", files)
+    await_order_consumer(session, [start_visits(stream_events_parquet(session, files, base_path=data_dir), settings)])
+    return visits.in_shop_currency(visits_so_far(stream_table(spark, VISIT_PARTS, settings)))

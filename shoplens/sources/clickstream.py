@@ -40,3 +40,9 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_events_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The clickstream export stored as Parquet text columns."""
     return select_raw_events(spark.read.parquet(path))
+
+
+def stream_events_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
+    """A streaming read of the clickstream export; ``path`` is a folder, or a pattern relative to ``base_path``."""
+    reader = spark.readStream.schema(", ".join(f"{c} STRING" for c in RAW_EVENT_COLUMNS))
+    return (reader.option("basePath", base_path) if base_path else reader).parquet(path)

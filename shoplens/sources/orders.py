@@ -76,16 +76,18 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_files(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, base_path: str | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None, base_path: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
     """A streaming read of topic records from Parquet files.
 
+    ``schema`` is needed where the files store other types than :data:`TOPIC_SCHEMA`.
+
     ``path`` is a folder or a glob pattern; with a pattern, ``base_path``
     names the folder it is relative to.  Files are taken in order of
     modification time; ``files_per_batch`` bounds each micro-batch, as
     ``maxOffsetsPerTrigger`` does for Kafka.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema or TOPIC_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if base_path:

@@ -58,7 +58,8 @@ class ConsumerSettings:
     state_store: str | None = None
 
 
-def _start(df: DataFrame, name: str, mode: str, settings: ConsumerSettings) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, mode: str, settings: ConsumerSettings) -> StreamingQuery:
+    """Start writing a streaming DataFrame to the table ``name``, with a checkpoint of its own."""
     writer = (
         df.writeStream.queryName(name)
         .outputMode(mode)
@@ -71,14 +72,14 @@ def _start(df: DataFrame, name: str, mode: str, settings: ConsumerSettings) -> S
 
 def start_archive(topic: DataFrame, settings: ConsumerSettings) -> StreamingQuery:
     """Start the archive query: every decoded record, appended with its batch id."""
-    return _start(parse_orders(topic), ARCHIVE_TABLE, "append", settings)
+    return start_query(parse_orders(topic), ARCHIVE_TABLE, "append", settings)
 
 
 def start_window_aggregate(topic: DataFrame, metric: WindowedMetric, settings: ConsumerSettings) -> StreamingQuery:
     """Start one watermarked sliding-window aggregate in update mode."""
     agg = windowed_aggregate(parse_orders(topic), metric, with_watermark=True)
     with _own_watermark(topic.sparkSession):
-        return _start(flatten_window(agg, metric), metric.output, "update", settings)
+        return start_query(flatten_window(agg, metric), metric.output, "update", settings)
 
 
 @contextmanager
@@ -113,7 +114,7 @@ def start_catch_up_aggregate(topic: DataFrame, received: DataFrame, metric: Wind
     counted = windows.withWatermark("window_end", f"{size + delay} minutes").groupBy(*keys).agg(*schedule.partial_sums())
     value = metric.value_from(F.col("_sum"), F.col("_n"), F.col("_ids")).cast(metric.value_type).alias(metric.value_name)
     with _own_watermark(topic.sparkSession):
-        return _start(counted.select(*keys, value), metric.output, "update", settings)
+        return start_query(counted.select(*keys, value), metric.output, "update", settings)
 
 
 def start_order_consumer(

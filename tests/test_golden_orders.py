@@ -10,8 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.functions.orders import is_json_object
 from shoplens.operators import orders, windows
+from shoplens.sources.orders import TOPIC_SCHEMA, select_order_lines
 
 # Made-up order messages for the test.
 VALUES = [
@@ -106,3 +109,40 @@ def test_mean_rounds_half_away_from_zero(spark):
     )
     got = {r.window_start.strftime("%H:%M"): r.avg_quantity for r in windows.product_avg_quantity(df).collect()}
     assert got == {"11:55": 1.03, "12:00": 1.03}
+
+
+def test_unmatched_order_lines(spark):
+    # Lines and messages made up for the test.
+    lines = [("12.0", "Lamp"), ("12", "Lamp"), ("13", "Lamp"), ("13", "Lamp"), (None, "Lamp"), (None, "Lamp"), ("12x", "Lamp"), ("14", None), ("15", "Rug")]
+    file = select_order_lines(spark.createDataFrame(lines, "OrderID string, Product string"))
+    values = [b'{"OrderID":12,"Product":"Lamp"}'] * 3 + [b'{"OrderID":15,"Product":"Rug "}', b'{"OrderID":NaN,"Product":"Lamp"}', b'{"OrderID":14}', b"not json", None]
+    messages = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    got = {tuple(r) for r in orders.unmatched_order_lines(file, messages).collect()}
+    assert got == {
+        ("file", 13, "Lamp", 2), ("file", None, "Lamp", 3), ("file", 14, None, 1), ("file", 15, "Rug", 1),
+        ("topic", 15, "Rug ", 1), ("topic", None, "Lamp", 1), ("topic", 14, None, 1), ("topic", None, None, 2),
+    }
+
+
+def test_customer_groups_keep_unknown_customers_apart_from_subtotals(spark):
+    # Messages made up for the test; the first is delivered twice.
+    values = [
+        b'{"OrderID":1,"QuantityOrdered":2,"PriceEach":"5.0","Discount":"0,5","Category":"Home","CustomerGender":"F"}',
+        b'{"OrderID":1,"QuantityOrdered":2,"PriceEach":"5.0","Discount":"0,5","Category":"Home","CustomerGender":"F"}',
+        b'{"OrderID":1,"QuantityOrdered":1,"PriceEach":"3.0","Category":"Garden","CustomerGender":"F"}',
+        b'{"OrderID":2,"QuantityOrdered":4,"Category":"Home"}',
+        b"not json",
+    ]
+    messages = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    got = {tuple(r[:4]): tuple(r[4:]) for r in orders.customer_group_sales(messages).collect()}
+    assert len({level for level, *_ in got}) == 8
+    assert got["", None, None, None] == (2, 7, 8.0)
+    assert got["CustomerGender", None, "F", None] == (1, 3, 8.0) and got["CustomerGender", None, None, None] == (1, 4, None)
+    assert got["Category", "Home", None, None] == (2, 6, 5.0) and got["Category,CustomerGender", "Home", None, None] == (1, 4, None)
+
+
+def test_only_one_complete_json_object_is_accepted(spark):
+    good = ["{}", ' {"OrderID":1}\n', '{"a":"x]"}', '{"a":[1,{"b":[]}]}', '{"a":"it\'s"}']
+    bad = ["", "[{}]", '{"OrderID":1},2]', '{"OrderID":1}]', '{"OrderID":1}] x', '{"a":1}],[2', '{"a":1},{"b":2}', '{"a":1} x', "{'a':1}", '{"a":"x\ny"}', '{"a":"x}', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string").select(is_json_object(F.col("text"))).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)

@@ -32,6 +32,7 @@ from shoplens.streaming.consumer import (
     start_archive,
     start_window_aggregate,
 )
+from shoplens.streaming.distinct import DISTINCT_TABLE, start_distinct_archive
 from shoplens.streaming.sinks import BatchTable, latest_window_values
 
 TOPIC_ARROW = pa.schema(
@@ -284,3 +285,18 @@ def test_stream_jobs_read_new_files_and_start_afresh_when_one_changed(spark, scr
     assert ids() == [1, 2, 3] and counts() == {3}
     write_batches(files, [batch(7, 8, 9, 10)], first_index=0)
     assert ids() == [3, 7, 8, 9, 10] and counts() == {5}
+
+
+def test_copies_are_dropped_across_partitions_batches_and_restarts(spark, scratch):
+    place = scratch / f"copies-{uuid.uuid4().hex[:8]}"
+    database = f"copies_{uuid.uuid4().hex[:8]}"
+    start = dt.datetime(2024, 1, 1, 14, 0, tzinfo=dt.timezone.utc)
+    # Minute of receipt and value, made up for the test; None is a message without a value.
+    batches = [[(0, b"a"), (0, b"a"), (1, b"b"), (1, None), (1, None)], [(10, b"a"), (12, b"b")], [(20, b"a"), (31, b"a"), (200, b"c")], [(201, b"a"), (201, b"c")]]
+    kept = {0, 2, 3, 4, 6, 8, 9, 10}
+    for i, batch in enumerate(batches):
+        done = sum(map(len, batches[:i]))
+        write_batches(place / "topic", [[{"msg_time": start + dt.timedelta(minutes=m), "value": v} for m, v in batch]], first_offset=done, first_index=i)
+        start_distinct_archive(stream_topic_files(spark, str(place / "topic")), settings(place, database)).awaitTermination()
+        archive = sorted(r.msg_offset for r in spark.table(f"{database}.{DISTINCT_TABLE}").collect())
+        assert archive == sorted(k for k in kept if k < done + len(batch))
