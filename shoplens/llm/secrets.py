@@ -9,7 +9,7 @@ belongs to a single owner, or that few repositories have, looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.checkpoints import reliable_checkpoint
@@ -24,37 +24,39 @@ KINDS = {
 UNNAMED = ("unnamed", (r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{24,}", 0, 24))
 
 
-def _find(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
-    """Matches of one kind, left to right, with their place in characters (end exclusive)."""
+def _find(text: Column, order: int, pattern: str, group: int, least: int, mixed: bool) -> Column:
+    """Matches of one kind, left to right: characters since the match before, own characters, and the value's hash.
+
+    The hash is null where the value is too short or lacks the mix that its kind needs.
+    """
     matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    # The text after the last match pairs with no match, which ends the list.
+    pairs = F.filter(F.arrays_zip(between.alias("before"), matches.alias("match")), lambda x: x["match"].isNotNull())
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["before"])
-        end = begin + F.length(pair["match"])
+    def describe(pair: Column) -> Column:
         value = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
-        span = F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        good = F.length(value) >= least
+        if mixed:
+            good = good & value.rlike(r"(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])")
+        size = F.length(pair["match"])
+        return F.struct(F.lit(order).alias("order"), F.length(pair["before"]).alias("gap"), size.alias("size"), F.when(good, F.xxhash64(value)).alias("value"))
 
-    # The text after the last match pairs with no match, which ends the list.
-    pairs = F.filter(F.arrays_zip(between.alias("before"), matches.alias("match")), lambda x: x["match"].isNotNull())
-    spans = F.filter(F.aggregate(pairs, start, step, lambda x: x["found"]), lambda x: F.length(x["value"]) >= least)
-    typed = F.transform(
-        spans,
-        lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"), F.lit(kind).alias("kind"), F.xxhash64(x["value"]).alias("value")),
-    )
-    empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:bigint>>")
-    return F.when(text.rlike(pattern), typed).otherwise(empty)
+    empty = F.array().cast("array<struct<order:int,gap:int,size:int,value:bigint>>")
+    return F.when(text.rlike(pattern), F.transform(pairs, describe)).otherwise(empty)
 
 
 def _candidates(text: Column) -> Column:
-    named = [_find(text, kind, order, *rule) for order, (kind, rule) in enumerate(KINDS.items())]
-    kind, rule = UNNAMED
-    mixed = F.filter(
-        _find(text, kind, len(KINDS), *rule),
-        lambda x: F.substring(text, x["start"] + 1, x["end"] - x["start"]).rlike(r"(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])"),
-    )
-    return F.array_sort(F.concat(*named, mixed))
+    rules = [*KINDS.values(), UNNAMED[1]]
+    return F.concat(*(_find(text, order, *rule, mixed=order == len(KINDS)) for order, rule in enumerate(rules)))
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    """One row per candidate, its place being the sum of all lengths before it."""
+    so_far = Window.partitionBy("row", "order").orderBy("pos")
+    matches = found.select("row", "owner", "repository", F.posexplode("found").alias("pos", "x")).select("row", "owner", "repository", "pos", "x.*")
+    ended = matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).where("value IS NOT NULL")
+    kind = F.element_at(F.array(*map(F.lit, (*KINDS, UNNAMED[0]))), F.col("order") + 1)
+    return ended.select("row", "owner", "repository", (F.col("end") - F.col("size")).alias("start"), "order", "end", kind.alias("kind"), "value")
 
 
 def scan_secrets(
@@ -82,7 +84,7 @@ def scan_secrets(
     found = documents.select(F.col(id_column).alias("id"), owner.alias("owner"), repository.alias("repository"), _candidates(text).alias("found"))
     # Stored rows keep their order, so a row's number names it from here on.
     found = reliable_checkpoint(found).withColumn("row", F.monotonically_increasing_id())
-    spans = found.select("row", "owner", "repository", F.inline("found"))
+    spans = _placed(found)
     held = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("n"))
     spread = held.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     live = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
@@ -94,13 +96,17 @@ def scan_secrets(
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """Replace the live secrets of a text by a mark; overlapping ones become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(state: Column, x: Column) -> Column:
-        new = x["start"] >= state["at"]
-        piece = F.when(new, F.concat(F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.concat(state["done"], piece).alias("done"))
-
-    finish = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
     live = F.filter(secrets, lambda x: x["live"])
-    return F.when(F.size(live) > 0, F.aggregate(live, start, step, finish)).otherwise(text)
+
+    def join(parts: Column) -> Column:
+        letters, starts, ends = parts["letters"], parts["starts"], parts["ends"]
+        # With starts and ends each in order, text lies before a start if all spans that began earlier have ended.
+        before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        piece = lambda start, i: F.array_join(F.slice(letters, before(i) + 1, F.greatest(start - before(i), F.lit(0))), "")
+        pieces = F.transform(starts, lambda start, i: F.when(before(i) <= start, piece(start, i)))
+        rest = F.array_join(F.slice(letters, F.element_at(ends, -1) + 1, F.size(letters)), "")
+        return F.array_join(F.concat(F.filter(pieces, lambda x: x.isNotNull()), F.array(rest)), mark)
+
+    # An array of one element, so that its fields are computed once and not for every piece.
+    parts = F.struct(F.split(text, "").alias("letters"), *(F.array_sort(live.getField(n)).alias(n + "s") for n in ("start", "end")))
+    return F.when(F.size(live) > 0, F.element_at(F.transform(F.array(parts), join), 1)).otherwise(text)
