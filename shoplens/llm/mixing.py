@@ -1,12 +1,12 @@
 """Mixing sources to target sizes with as little distortion as possible.
 
 Every document gets a rate, the number of times that the mix takes it.
-Entropy balancing picks the rates closest (in relative entropy, weighted by
-size) to given base rates that meet the size wanted of each source.  The
-solution is the base rate times an exponential of the source's multiplier,
-and Newton's method finds the multipliers: each iteration sums sizes under
-the current rates over the whole collection, for all sources at once.
-Rates are then rounded to whole copies.
+Entropy balancing picks the rates closest (in relative entropy) to given base
+rates that meet the size wanted of each source.  The solution tilts the base
+rates exponentially: each is multiplied by the exponential of the document's
+size times the source's multiplier.  Newton's method finds the multipliers:
+each iteration sums sizes under the current rates over the whole collection,
+for all sources at once.  Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -45,34 +45,41 @@ def reachable_targets(sizes: DataFrame, *, max_copies: int) -> DataFrame:
 
 
 def balanced_multipliers(cells: DataFrame, targets: DataFrame, *, max_copies: int, tolerance: float = 1e-9, max_iterations: int = 60) -> DataFrame:
-    """Solve for each source's multiplier: columns ``source`` and ``multiplier``.
+    """Solve for each source's multiplier: columns ``source``, ``multiplier`` and ``scale``.
 
-    ``cells`` holds the total ``size`` of each source's documents of one
-    ``base`` rate.  A rate is ``base * exp(multiplier)``, at most
-    ``max_copies``.  Steps that leave the interval known to hold the solution
-    are replaced by its middle.
+    ``cells`` holds the number ``n`` of each source's documents of one
+    ``size`` and ``base`` rate.  A rate is ``base * exp(multiplier * size /
+    scale)``, at most ``max_copies``; the scale is about the source's mean size.
+    Steps that leave the interval known to hold the solution are replaced by
+    its middle.
     """
-    reach = math.log(max_copies)
-    joined = cells.join(targets.select("source", "target"), "source")
-    state = joined.groupBy("source", "target").agg((F.lit(reach) - F.log(F.min("base"))).alias("high"), F.sum(F.col("size") * F.col("base")).alias("start"))
-    # Where no rate reaches max_copies and all bases are equal, the first guess is the solution.
-    guess = F.greatest(F.least(F.coalesce(F.log(F.col("target") / F.col("start")), F.lit(-50.0)), "high"), F.lit(-50.0))
-    state = state.select("source", "target", F.lit(-50.0).alias("low"), "high", guess.alias("multiplier"), F.lit(False).alias("done"))
+    tilt = F.col("size") / F.col("scale")
+    totals = cells.groupBy("source").agg(F.ceil(F.sum(F.col("n") * F.col("size")) / F.sum("n")).cast("double").alias("scale"), F.min("size").alias("least"), F.min("base").alias("lowest"))
+    # At the ends of the interval even the smallest document has the highest rate, or next to none.
+    widest = F.col("scale") / F.col("least")
+    high = F.greatest(F.log(max_copies / F.col("lowest")), F.lit(0.0)) * widest
+    state = totals.join(targets.select("source", "target"), "source").select(
+        "source", "target", "scale", (-50.0 * widest).alias("low"), high.alias("high"), F.lit(0.0).alias("multiplier"), F.lit(False).alias("done")
+    )
+    fixed = ["source", "target", "scale", "low", "high", "multiplier"]
     for _ in range(max_iterations):
-        rate = F.col("base") * F.exp("multiplier")
-        taken = F.sum(F.col("size") * F.least(rate, F.lit(float(max_copies))))
-        slope = F.sum(F.when(rate < max_copies, F.col("size") * rate).otherwise(0.0))
-        now = cells.join(state, "source").groupBy("source", "target", "low", "high", "multiplier").agg(taken.alias("taken"), slope.alias("slope"))
+        rate = F.col("base") * F.exp(F.col("multiplier") * tilt)
+        weight = F.col("n") * F.col("size")
+        taken = F.sum(weight * F.least(rate, F.lit(float(max_copies))))
+        slope = F.sum(F.when(rate < max_copies, weight * rate * tilt).otherwise(0.0))
+        most = F.sum(weight * max_copies)
+        now = cells.join(F.broadcast(state), "source").groupBy(*fixed).agg(taken.alias("taken"), slope.alias("slope"), most.alias("most"))  # one state row per source
         gap = F.col("target") - F.col("taken")
         now = now.withColumn("low", F.when(gap > 0, F.col("multiplier")).otherwise(F.col("low"))).withColumn("high", F.when(gap < 0, F.col("multiplier")).otherwise(F.col("high")))
+        close = tolerance * F.greatest("target", F.lit(1.0))
         step = F.when(F.col("slope") > 0, F.col("multiplier") + gap / F.col("slope"))
-        inside = (step >= F.col("low")) & (step <= F.col("high"))
-        done = F.abs(gap) <= tolerance * F.greatest("target", F.lit(1.0))
-        moved = F.when(done, F.col("multiplier")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2)
-        state = reliable_checkpoint(now.select("source", "target", "low", "high", moved.alias("multiplier"), done.alias("done")))
+        inside = (step > F.col("low")) & (step < F.col("high"))
+        full = F.col("target") >= F.col("most") - close
+        moved = F.when(full, F.col("high")).when(F.abs(gap) <= close, F.col("multiplier")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2)
+        state = reliable_checkpoint(now.select(*fixed[:-1], moved.alias("multiplier"), (full | (F.abs(gap) <= close)).alias("done")))
         if state.where("NOT done").isEmpty():
             break
-    return state.select("source", F.round("multiplier", 9).alias("multiplier"))
+    return state.select("source", F.round("multiplier", 9).alias("multiplier"), "scale")
 
 
 def mix_sources(
@@ -95,11 +102,11 @@ def mix_sources(
         (F.col(base) if base else F.lit(1.0)).cast("double").alias("base"),
     )
     targets = targets.select(source_key(F.col("source")).alias("source"), "target")
-    cells = reliable_checkpoint(rows.where("size > 0").groupBy("source", "base").agg(F.sum("size").alias("size")))
+    cells = reliable_checkpoint(rows.where("size > 0").groupBy("source", "base", "size").agg(F.count("*").alias("n")))
     multipliers = balanced_multipliers(cells, targets, max_copies=max_copies)
     counts = rows.groupBy("source").agg(F.ceil(F.count("*") / ROUNDED_TOGETHER).cast("int").alias("parts"))
     rated = rows.join(counts.join(multipliers, "source", "left"), "source")
-    rate = F.least(F.col("base") * F.exp("multiplier"), F.lit(float(max_copies)))
+    rate = F.least(F.col("base") * F.exp(F.col("multiplier") * F.col("size") / F.col("scale")), F.lit(float(max_copies)))
     rated = rated.select("id", "size", "source", F.coalesce(rate, F.lit(1.0)).alias("rate"), F.pmod(F.xxhash64("id", "size"), "parts").alias("part"))
     schema = T.StructType([rated.schema[n] for n in ("id", "size", "source", "rate")]).add("copies", T.IntegerType())
     return rated.groupBy("source", "part").applyInPandas(_round, schema).withColumn("source", source_name(F.col("source")))

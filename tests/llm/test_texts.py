@@ -107,6 +107,13 @@ def test_secrets_of_one_owner_or_of_few_documents_are_live(spark):
     assert len(found) == 15 and all([s.live for s in r.secrets] == [True] for r in found)
 
 
+def test_redaction_joins_overlapping_secrets(spark):
+    spans = [(3, 9, True), (5, 7, True), (8, 12, True), (12, 13, True), (15, 16, False), (18, 20, True)]
+    rows = spark.createDataFrame([("é123456789abcdefghi🙂", spans), (None, []), ("x", [])], "text string, secrets array<struct<start:int,end:int,live:boolean>>")
+    got = [r[0] for r in rows.select(secrets.redact(F.col("text"), F.col("secrets"), "#")).collect()]
+    assert got == ["é12##defgh#", None, "x"]
+
+
 def test_shuffle_deals_every_record_once(spark, rows):
     dealt = shuffling.shuffle_into_shards(table(spark, [*rows, *rows]), shards=4, bucket_bytes=4000)
     got = dealt.toPandas()
@@ -129,6 +136,11 @@ def test_mix_meets_targets_and_repeats_within_bounds(spark):
     assert abs(wanted.sum() - got["size"].sum()) < 1e-6
     assert len(got) == 900 and got["copies"].between(0, 2).all()
     assert (abs(taken - wanted) <= 0.01 * wanted).all()
+    # Rates are tilted by size: a source that must shrink gives up its larger documents first.
+    own = got[(got["source"] == "b") & (got["size"] > 0)]
+    tilt = np.log(own["rate"] / (1.0 + own["id"] % 2)) / own["size"]
+    assert np.ptp(tilt) < 1e-9 and (tilt < 0).all()
+    assert (got["rate"][(got["source"] == "a") & (got["size"] > 0)] > 2 - 1e-6).all()
 
 
 def test_tokens_match_the_tokenizers_library(spark, rows):
