@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import line_frequency, mixing, near_duplicates, quality, repeated_passages, secrets, shuffling, token_alignment, tokens, toxicity, vector_links, whitening
-from shoplens.llm.labelled import labelled_sample
+from shoplens.llm.labelled import labelled_sample, train_on_sample
 
 #: Labelled documents of each class that a model is trained on, at most.
 QUALITY_SAMPLE = 1500
@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    tagger = toxicity.train(labelled_sample(documents, _learnable(spark, folder, "toxic"), limit=TOXICITY_SAMPLE))
+    tagger = train_on_sample(labelled_sample(documents, _learnable(spark, folder, "toxic"), limit=TOXICITY_SAMPLE), toxicity.train)
     scored = toxicity.score_texts(documents, tagger, output="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
 
@@ -128,7 +128,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, labels: DataFrame):
-    return quality.train(labelled_sample(documents, labels, limit=QUALITY_SAMPLE))
+    return train_on_sample(labelled_sample(documents, labels, limit=QUALITY_SAMPLE), quality.train)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
