@@ -24,19 +24,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.lexicon import Lexicon, compile_lexicon
+from shoplens.llm.storage import stored
 from shoplens.llm.wordhash import slices
 from shoplens.sources.checkpoints import checkpoint_dir
 
 #: Words kept in the lexicon.  It only saves time: any other word gives the same ids by merging.
 LEXICON_WORDS = 60_000
 #: Merged pieces of words that a process remembers before it starts anew.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 _NO_MERGE = 1 << 62
 SLICE_BYTES = 2 << 20
 DECODED_ROWS = 256
@@ -148,10 +149,12 @@ def _words(texts: pa.Array) -> list[list[bytes]]:
 
 
 def frequent_words(documents: DataFrame, text_column: str, limit: int) -> DataFrame:
-    """The ``limit`` commonest words of all texts, ties broken by the word.
+    """The commonest words of all texts, at most ``limit``.
 
-    Each task counts its own share first and leaves out the words that it saw
-    only once there, as a lexicon of frequent words has no use for them.
+    They are those above a frequency that is chosen from the numbers of words
+    by frequency, so no task or driver has to hold more than the result.
+    Each task counts its own share first and leaves out the words of a batch
+    that it saw only once there, so the counts are approximate.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,15 +165,30 @@ def frequent_words(documents: DataFrame, text_column: str, limit: int) -> DataFr
             often = [(w, n) for w, n in counts.items() if n > 1 and len(w) < 64]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.binary()), pa.array([n for _, n in often], pa.int64())], names=["word", "n"])
 
-    counted = documents.select(text_column).mapInArrow(count, "word binary, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-
-
-def _publish_lexicon(documents: DataFrame, text_column: str, definition: str, limit: int) -> str:
-    """Compile the lexicon and hand it to the executors; returns the name of its file there."""
-    model = _model(definition)
-    words = [bytes(r["word"]) for r in frequent_words(documents, text_column, limit).collect()]  # at most `limit` rows
-    content = compile_lexicon({w: memoryview(model.encode(w.decode())).cast("i") for w in words})
+    counted = documents.select(text_column).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Eight levels for every doubling: a few hundred at most.
+    levelled = stored(counted.select("word", F.floor(8 * F.log2("n")).cast("int").alias("level")))
+    least, total = None, 0
+    for row in levelled.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["level"]
+    return levelled.where(F.col("level") >= F.lit(least)).select("word")
+
+
+def _publish_lexicon(documents: DataFrame, text_column: str, rules: Broadcast[str], limit: int) -> str:
+    """Compile the lexicon in one task and hand it to the executors; returns the name of its file there."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(rules.value)
+        words = [w for batch in batches for w in batch[0].to_pylist()]  # at most `limit`
+        content = compile_lexicon({w: memoryview(model.encode(w.decode())).cast("i") for w in words})
+        yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["content"])
+
+    words = frequent_words(documents, text_column, limit)
+    compiled = words.repartition(1).mapInArrow(build, "content binary").first()
+    content = bytes(compiled["content"]) if compiled else compile_lexicon({})
     spark = documents.sparkSession
     context = spark.sparkContext
     name = f"lexicon-{uuid.uuid4().hex}.npy"
@@ -218,7 +236,7 @@ def encode_texts(
     """
     spark = documents.sparkSession
     rules = spark.sparkContext.broadcast(definition)
-    lexicon = _publish_lexicon(documents, text_column, definition, lexicon_words)
+    lexicon = _publish_lexicon(documents, text_column, rules, lexicon_words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = _model(rules.value), Lexicon(SparkFiles.get(lexicon))
