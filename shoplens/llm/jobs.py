@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(sized, targets, max_copies=MAX_COPIES).withColumn("key", mixing.source_key(F.col("source")))
     totals = targets.select(mixing.source_key(F.col("source")).alias("key"), "source_size", "target")
     taken = (F.col("size") * F.col("copies")).cast("long")
-    return mixed.join(totals, "key").select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "rate", "copies")
+    return mixed.join(F.broadcast(totals), "key").select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "rate", "copies")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,8 @@ def mix_sources(
     cells = reliable_checkpoint(rows.where("size > 0").groupBy("source", "base", "size").agg(F.count("*").alias("n")))
     multipliers = balanced_multipliers(cells, targets, max_copies=max_copies)
     counts = rows.groupBy("source").agg(F.ceil(F.count("*") / ROUNDED_TOGETHER).cast("int").alias("parts"))
-    rated = rows.join(counts.join(multipliers, "source", "left"), "source")
+    # One row per source, like the targets that the caller sets for each.
+    rated = rows.join(F.broadcast(counts.join(multipliers, "source", "left")), "source")
     rate = F.least(F.col("base") * F.exp(F.col("multiplier") * F.col("size") / F.col("scale")), F.lit(float(max_copies)))
     rated = rated.select("id", "size", "source", F.coalesce(rate, F.lit(1.0)).alias("rate"), F.pmod(F.xxhash64("id", "size"), "parts").alias("part"))
     schema = T.StructType([rated.schema[n] for n in ("id", "size", "source", "rate")]).add("copies", T.IntegerType())
