@@ -9,27 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import marts, quality, reports
+from shoplens.sources.checkpoints import stored_copy
 from shoplens.sources.clickstream import read_events_csv
 from shoplens.sources.tables import read_table, write_table
 
 EVENT_WINDOW = "event_window"
 USER_BEHAVIOR = "user_behavior"
 PRICE_VARIATION = "price_variation"
-CLEANED_EVENTS = "clickstream_cleaned"
 REJECTED_EVENTS = "clickstream_rejected_rows"
 
 
 def load_marts(events: DataFrame, database: str | None = None) -> DataFrame:
     """Clean the raw log once and replace the three marts; returns the cleaned rows.
 
-    The cleaned rows are written first, as a table of their own; the marts
-    and the returned rows are read from it, so the export is parsed once.
+    The cleaned rows are stored first; the marts and the returned rows are
+    read from that copy, so the export is parsed once, and a later run that
+    replaces the marts leaves the returned rows alone.
     ``event_window`` is partitioned by year and month, so month filters prune
     directories.  Running the job twice leaves the same tables.
     """
-    spark = events.sparkSession
-    write_table(marts.clean_events(events), CLEANED_EVENTS, database)
-    cleaned = read_table(spark, CLEANED_EVENTS, database)
+    cleaned = stored_copy(marts.clean_events(events))
     write_table(marts.event_window(cleaned), EVENT_WINDOW, database, partition_by=("year", "month"))
     write_table(marts.user_behavior(cleaned), USER_BEHAVIOR, database)
     write_table(marts.price_variation(cleaned), PRICE_VARIATION, database)

@@ -8,6 +8,7 @@ a range partitioning whose bounds come from a sample).
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once in the checkpoint folder and read it from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and read it from there.
+
+    Unlike :func:`reliable_checkpoint`, later steps read only the columns and
+    row groups that they need.
+    """
+    path = posixpath.join(checkpoint_dir(df.sparkSession), f"copy-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
