@@ -35,7 +35,7 @@ SLICE_BYTES = 1 << 20
 #: Token ends that one piece of the merge handles.
 PIECE_ENDS = 1 << 14
 #: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 #: Id pairs whose counts travel to every task; the others are joined by a shuffle.
 FREQUENT_PAIRS = 200_000
 
