@@ -32,7 +32,7 @@ from shoplens.streaming.consumer import (
     start_archive,
     start_window_aggregate,
 )
-from shoplens.streaming.distinct import DISTINCT_TABLE, start_distinct_archive
+from shoplens.streaming.distinct import DISTINCT_TABLE, RECENT_TABLE, start_distinct_archive
 from shoplens.streaming.sinks import BatchTable, latest_window_values
 
 TOPIC_ARROW = pa.schema(
@@ -300,3 +300,16 @@ def test_copies_are_dropped_across_partitions_batches_and_restarts(spark, scratc
         start_distinct_archive(stream_topic_files(spark, str(place / "topic")), settings(place, database)).awaitTermination()
         archive = sorted(r.msg_offset for r in spark.table(f"{database}.{DISTINCT_TABLE}").collect())
         assert archive == sorted(k for k in kept if k < done + len(batch))
+
+
+def test_late_messages_are_archived_and_old_values_forgotten(spark, scratch):
+    place = scratch / f"late-{uuid.uuid4().hex[:8]}"
+    database = f"late_{uuid.uuid4().hex[:8]}"
+    start = dt.datetime(2024, 1, 1, 14, 0, tzinfo=dt.timezone.utc)
+    # Minute of receipt and value, made up for the test; b"late" comes hours after its minute.
+    batches = [[(0, b"old")] * 50 + [(300, b"new")], [(10, b"late"), (305, b"new")]]
+    for i, batch in enumerate(batches):
+        write_batches(place / "topic", [[{"msg_time": start + dt.timedelta(minutes=m), "value": v} for m, v in batch]], first_offset=51 * i, first_index=i)
+        start_distinct_archive(stream_topic_files(spark, str(place / "topic")), settings(place, database)).awaitTermination()
+        assert spark.table(f"{database}.{RECENT_TABLE}").where(f"batch_id = {i}").select("key").distinct().count() == 1
+    assert sorted(r.msg_offset for r in spark.table(f"{database}.{DISTINCT_TABLE}").collect()) == [0, 50, 51]
