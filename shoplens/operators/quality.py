@@ -6,7 +6,9 @@ quarantine and the marts together account for every input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.clickstream import EVENT_TYPES, RAW_EVENT_COLUMNS, price_reject_reason
@@ -36,15 +38,20 @@ QUALITY_CHECKS = (
 )
 
 
+def _row_digest() -> Column:
+    """SHA-256 of a raw row; each text follows its length, so no two rows give the same bytes."""
+    cells = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_EVENT_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*cells).cast("binary"), 256))
+
+
 def quality_summary(events: DataFrame) -> DataFrame:
     """One row per check with the number of rows it flags; a row can fail several checks.
 
-    Identical rows share every flag, so the log is first grouped by all nine
-    columns (NULLs equal): the group size gives the repeated rows, and each
-    flag is counted once per group times its size.  Grouping combines copies
-    map-side, so a row repeated many times never reaches one task whole.
+    Rows are repeated when all nine columns are equal (NULLs too).  They are
+    told apart by the SHA-256 of their columns, so that tasks hold 32 bytes for
+    each distinct row instead of its texts.  Copies are combined map-side, so a
+    row repeated many times never reaches one task whole.
     """
-    cols = list(RAW_EVENT_COLUMNS)
     flags = {
         "invalid_price": price_reject_reason("price").isNotNull(),
         "null_event_time": F.col("event_time").isNull(),
@@ -52,10 +59,12 @@ def quality_summary(events: DataFrame) -> DataFrame:
         "unknown_event_type": ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)),
         "null_product": F.col("product_id").isNull(),
     }
-    groups = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # The failed checks as bits of one number, as equal rows fail the same ones.
+    failed = reduce(Column.__add__, [F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(flags.values())])
+    groups = events.select(_row_digest().alias("_row"), failed.alias("_failed")).groupBy("_row", "_failed").agg(F.count(F.lit(1)).alias("_n"))
     totals = groups.agg(
         F.sum("_n").alias("rows"),
-        *[F.sum(F.when(cond, F.col("_n")).otherwise(0)).alias(name) for name, cond in flags.items()],
+        *[F.sum(F.when(F.col("_failed").bitwiseAND(1 << i) != 0, F.col("_n")).otherwise(0)).alias(name) for i, name in enumerate(flags)],
         F.sum(F.col("_n") - 1).alias("repeated_rows"),
     )
     stacked = totals.select(
