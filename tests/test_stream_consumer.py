@@ -28,6 +28,7 @@ from shoplens.streaming import schedule
 from shoplens.streaming.consumer import (
     ConsumerSettings,
     await_order_consumer,
+    catch_up_schedule,
     run_order_consumer,
     start_archive,
     start_window_aggregate,
@@ -313,3 +314,11 @@ def test_late_messages_are_archived_and_old_values_forgotten(spark, scratch):
         start_distinct_archive(stream_topic_files(spark, str(place / "topic")), settings(place, database)).awaitTermination()
         assert spark.table(f"{database}.{RECENT_TABLE}").where(f"batch_id = {i}").select("key").distinct().count() == 1
     assert sorted(r.msg_offset for r in spark.table(f"{database}.{DISTINCT_TABLE}").collect()) == [0, 50, 51]
+
+
+def test_catch_up_schedule_is_decoded_once(spark, sf0001):
+    topic = folder.topic(spark, sf0001)
+    minutes = catch_up_schedule(topic)
+    assert "json" not in minutes._jdf.queryExecution().optimizedPlan().toString()
+    expected = schedule.minute_schedule(schedule.with_batch_minute(parse_orders_with_receipt(topic)))
+    assert Counter(minutes.collect()) == Counter(expected.collect())
