@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.clickstream import CART, PURCHASE, REMOVE_FROM_CART, VIEW, is_type, is_valid_price, parsed_price
 from shoplens.functions.text import leading_iso_date
+from shoplens.operators.behaviour import distinct_estimate
 from shoplens.operators.buyers import event_instant
 from shoplens.sources.checkpoints import reliable_checkpoint
 
@@ -29,17 +30,19 @@ def session_signals(events: DataFrame) -> DataFrame:
     """
     browsing = is_type(VIEW) | is_type(CART) | is_type(REMOVE_FROM_CART)
     seen = lambda c: F.when(browsing, c)
+    key = lambda c: seen(F.when(F.col(c).isNotNull(), F.xxhash64(c)))
     price = parsed_price("price")
     rows = events.where("user_session IS NOT NULL").select(
         "user_session", "event_type", leading_iso_date("event_time").alias("date"), seen(event_instant()).alias("at"),
-        seen(F.when(is_valid_price(price), F.log1p(price))).alias("price"), seen(F.col("product_id")).alias("product"), seen(F.col("category_id")).alias("category"),
+        seen(F.when(is_valid_price(price), F.log1p(price))).alias("price"), key("product_id").alias("product"), key("category_id").alias("category"),
     )
     count = lambda t: F.count_if(is_type(t)).cast("double")
     sessions = rows.groupBy("user_session").agg(
         F.min("date").alias("date"), (count(PURCHASE) > 0).alias("purchased"),
         count(VIEW).alias("views"), count(CART).alias("carts"), count(REMOVE_FROM_CART).alias("removals"),
         # Few distinct products are counted exactly; of very many, an estimate will do as a signal.
-        F.approx_count_distinct("product").alias("products"), F.approx_count_distinct("category").alias("categories"),
+        # These sketches grow with what they have seen, so the many short sessions take little memory.
+        distinct_estimate("product").alias("products"), distinct_estimate("category").alias("categories"),
         F.min("at").alias("start"), F.max("at").alias("end"), F.avg("price").alias("price"),
     ).where("date IS NOT NULL AND views + carts + removals > 0")
     angle = F.hour("start") * (3.141592653589793 / 12)
